@@ -77,7 +77,7 @@ class TableStore:
     ) -> str:
         """Writes ``df`` as a new, unpublished version of ``table``."""
         path = self.version_path(table, run_id)
-        assert_not_input(df, f"{self.root}/{table}")
+        assert_not_input(df, path)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -134,5 +134,7 @@ def test_writes_never_target_an_input(spark, sf_dir, scratch):
     store = TableStore(spark, f"{scratch}/guard")
     t = Tables(spark, sf_dir)
     path = store.write(t.cards, "cards_copy", "r1")
+    # A new version may read the previous one, but never the folder it replaces.
+    store.write(spark.read.parquet(path), "cards_copy", "r2")
     with pytest.raises(ValueError, match="refusing"):
-        store.write(spark.read.parquet(path), "cards_copy", "r2")
+        store.write(spark.read.parquet(path), "cards_copy", "r1")
