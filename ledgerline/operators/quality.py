@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from ledgerline.sources.store import checkpoint
+
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -128,11 +130,10 @@ def dense_keys(values: DataFrame, column: str, start: int, step: int, partitions
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
     n = partitions or distinct.sparkSession.sparkContext.defaultParallelism
-    placed = (
+    placed = checkpoint(
         distinct.repartitionByRange(n, F.col(column).asc())
         .sortWithinPartitions(column)
         .select(column, F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__pos"))
-        .checkpoint()
     )
     sizes = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
     offsets = sizes.withColumn(

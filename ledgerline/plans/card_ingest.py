@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.schema import conform
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.lookup import code_list
-from ledgerline.sources.store import TableStore, job_store, new_run_id
+from ledgerline.sources.store import TableStore, checkpoint, job_store, new_run_id
 from ledgerline.sources.tables import SCHEMAS, Tables
 
 CLEAN_TABLE = "card_txns_clean"
@@ -60,7 +60,7 @@ def card_txn_ingest(tables: Tables, store: TableStore, run_id: str | None = None
     """Writes and publishes the clean table (by ``txn_month``) and the
     quarantine; returns the published clean table."""
     run_id = run_id or new_run_id()
-    validated = validate_deliveries(tables.card_txns, tables.cards, tables.ref_codes).checkpoint()
+    validated = checkpoint(validate_deliveries(tables.card_txns, tables.cards, tables.ref_codes))
     clean_path = store.write(clean_rows(validated), CLEAN_TABLE, run_id, partition_by=["txn_month"])
     quarantine_path = store.write(quarantined_rows(validated), QUARANTINE_TABLE, run_id)
     store.publish({CLEAN_TABLE: clean_path, QUARANTINE_TABLE: quarantine_path}, run_id)

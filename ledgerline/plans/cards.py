@@ -22,7 +22,7 @@ from ledgerline.functions.schema import conform
 from ledgerline.operators.brackets import bracket_rows, check_brackets, with_bracket_rate
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.lookup import code_list, with_label
-from ledgerline.sources.store import TableStore, job_store, new_run_id
+from ledgerline.sources.store import TableStore, checkpoint, job_store, new_run_id
 from ledgerline.sources.tables import Tables
 
 # Transaction type labels (list 'txn_type') that the points and levy rules use.
@@ -354,7 +354,7 @@ def card_month_end_run(
 
     # One pass over the feed: the year's latest deliveries, cut from their
     # lineage in the shared folder so the four tables do not each re-read it.
-    year_txns = year_transactions(tables.card_txns, ref, as_of).checkpoint()
+    year_txns = checkpoint(year_transactions(tables.card_txns, ref, as_of))
     known = with_holder(year_txns, tables.cards, tables.people)
 
     points_path = store.write(conform(points_rows(known), POINTS_DETAIL_COLUMNS), "card_points_detail", run_id)

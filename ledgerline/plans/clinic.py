@@ -301,3 +301,12 @@ def run_assignment_distribution(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_clinic_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return clinic_batch_run(Tables(spark, base_dir), job_store(spark, "clinic_batch_run"))
+
+
+LATE_PAYMENT_FINE_TOTALS_SQL = f"""
+SELECT count(*) AS fines, CAST(coalesce(sum(fine), 0) AS BIGINT) AS fine_total FROM ({LATE_PAYMENT_FINES_SQL}) f
+"""
+
+ASSIGNMENT_DISTRIBUTION_SQL = f"""
+SELECT destination, count(*) AS physicians FROM ({PHYSICIAN_ASSIGNMENT_SQL}) a GROUP BY destination
+"""

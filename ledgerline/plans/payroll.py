@@ -209,3 +209,12 @@ def run_payroll_fixed_width_export(spark: SparkSession, base_dir: str) -> DataFr
     store = job_store(spark, "payroll_fixed_width_export")
     export_fixed_width(lines, f"{store.root}/payroll_lines")
     return lines
+
+
+PAYROLL_PREVIEW_SQL = f"""
+SELECT staff_id, rut_text, full_name, profession, salary_text, commission_pct_text, total_text FROM (
+  SELECT s.*, t.base_salary, t.commission_pct FROM ({PAYROLL_STATEMENT_SQL}) s
+  JOIN ({PAYROLL_LOAD_SQL}) t USING (staff_id)
+  ORDER BY s.profession ASC NULLS LAST, t.base_salary DESC, t.commission_pct DESC NULLS FIRST, s.staff_id
+  LIMIT 10)
+"""

@@ -15,7 +15,7 @@ from ledgerline.functions.schema import conform
 from ledgerline.functions.text import char_from_end, join_text, join_words
 from ledgerline.operators import quality as q
 from ledgerline.operators.lookup import code_list, with_label
-from ledgerline.sources.store import TableStore, job_store, new_run_id
+from ledgerline.sources.store import TableStore, checkpoint, job_store, new_run_id
 from ledgerline.sources.tables import DOMAIN_TABLES, SCHEMAS, Tables
 
 # Declared primary keys of the domain tables.
@@ -156,7 +156,7 @@ def conform_and_quarantine(visits: DataFrame, store: TableStore, run_id: str | N
     """Writes accepted visits cast to the declared types and quarantined ones
     with their reasons, then returns one outcome row per input row."""
     run_id = run_id or new_run_id()
-    checked = conform_visits(visits).checkpoint()
+    checked = checkpoint(conform_visits(visits))
     accepted = conform(checked.where(F.size("reasons") == 0), VISIT_TARGET_COLUMNS)
     rejected = checked.where(F.size("reasons") > 0)
     acc_path = store.write(accepted, "medical_visits_accepted", run_id)

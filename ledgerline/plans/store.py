@@ -390,17 +390,14 @@ RENT_BY_PROPERTY_TYPE_COLUMNS = (
 )
 
 
-def rent_by_property_type(part: DataFrame, min_rent_m2: int = 1000) -> DataFrame:
-    """Rental statistics per property type; each part stands in for a property
-    with rent floor(retail price) x 300 and area size x 7. The per-m2 figure is
-    the average of each property's ratio, not a ratio of averages."""
-    props = part.select(
-        "p_type",
-        (F.floor("p_retailprice") * 300).cast("double").alias("rent"),
-        (F.col("p_size") * 7).cast("double").alias("area"),
-    )
+def rent_by_property_type(properties: DataFrame, min_rent_m2: int = 1000) -> DataFrame:
+    """Rental statistics per property type from ``(p_type, rent, area)`` rows.
+
+    The per-square-metre figure is the average of each property's own ratio,
+    not a ratio of averages; types at or below ``min_rent_m2`` are dropped.
+    """
     out = (
-        props.groupBy("p_type")
+        properties.groupBy("p_type")
         .agg(
             F.count(F.lit(1)).alias("properties"),
             F.avg("rent").alias("avg_rent"),
@@ -419,16 +416,6 @@ def rent_by_property_type(part: DataFrame, min_rent_m2: int = 1000) -> DataFrame
     return conform(out, RENT_BY_PROPERTY_TYPE_COLUMNS)
 
 
-RENT_BY_PROPERTY_TYPE_SQL = """
-SELECT p_type, count(*) AS properties, avg(rent) AS avg_rent, avg(area) AS avg_area,
-       avg(rent / area) AS avg_rent_m2,
-       CASE WHEN avg(rent / area) < 5000 THEN 'Económico' WHEN avg(rent / area) <= 10000 THEN 'Medio'
-            ELSE 'Alto' END AS price_class
-FROM (SELECT p_type, CAST(floor(p_retailprice) * 300 AS DOUBLE) AS rent,
-             CAST(p_size * 7 AS DOUBLE) AS area FROM part) t
-GROUP BY p_type HAVING avg(rent / area) > 1000
-"""
-
 # ---------------------------------------------------------------- runners
 
 
@@ -470,7 +457,3 @@ def run_price_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_product_supplier_search(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return product_supplier_search(t.products, t.ref_codes)
-
-
-def run_rent_by_property_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rent_by_property_type(Tables(spark, base_dir).part)

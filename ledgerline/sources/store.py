@@ -30,9 +30,10 @@ def new_run_id() -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is the ``spark.checkpoint.dir`` setting, or the folder given to
-    ``SparkContext.setCheckpointDir``; a machine-local temporary folder
-    would be lost with its executor.
+    It is the ``spark.checkpoint.dir`` setting, else the folder already given
+    to ``SparkContext.setCheckpointDir``, else a folder under the session's
+    warehouse directory (shared storage on a cluster). Never a machine-local
+    temporary folder, which would be lost with its executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -40,9 +41,17 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "no shared checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerline"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` in the shared folder and cuts its lineage, so a lost
+    executor does not force a recomputation from the sources. The checkpoint
+    folder is set from :func:`shared_dir` only when none is set yet."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
 
 
 def assert_not_input(df: DataFrame, target: str) -> None:

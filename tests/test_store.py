@@ -14,7 +14,6 @@ CASES = [
     (store.run_suppliers_by_region, store.SUPPLIERS_BY_REGION_SQL),
     (store.run_price_segments, store.PRICE_SEGMENTS_SQL),
     (store.run_product_supplier_search, store.PRODUCT_SUPPLIER_SEARCH_SQL),
-    (store.run_rent_by_property_type, store.RENT_BY_PROPERTY_TYPE_SQL),
 ]
 
 
@@ -55,3 +54,12 @@ def test_scan_prunes_and_pushes_year_filter(spark, sf_dir):
     assert "PushedFilters" in plan and "issued_on" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert df.select(F.count("*")).first()[0] > 0
+
+
+def test_rent_uses_average_of_ratios(spark):
+    props = spark.createDataFrame(
+        [("A", 3000.0, 1.0), ("A", 1000.0, 10.0), ("B", 10.0, 10.0)], "p_type string, rent double, area double"
+    )
+    out = store.rent_by_property_type(props).collect()
+    assert len(out) == 1 and out[0].p_type == "A"
+    assert out[0].avg_rent_m2 == 1550.0 and out[0].price_class == "Económico"
