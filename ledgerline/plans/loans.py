@@ -390,18 +390,10 @@ def _new_instalments(accepted: DataFrame) -> DataFrame:
     )
 
 
-def instalment_deferral(
-    service_requests: DataFrame,
-    loan_requests: DataFrame,
-    loan_instalments: DataFrame,
-    as_of: dt.date = DEFAULT_AS_OF,
-) -> DataFrame:
-    """The next loan_instalments after applying every accepted deferral."""
-    current = distinct_instalments(loan_instalments)
-    outcomes = deferral_outcomes(service_requests, loan_requests, current, as_of)
-    accepted = outcomes.where(F.col("reason").isNull() & (F.col("n") >= 1)).join(
-        last_instalment_per_loan(current), "loan_no", "inner"
-    )
+def apply_accepted(current: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Applies accepted requests, at most one per loan, to distinct instalments:
+    waives the last instalment where due and appends the deferred ones."""
+    accepted = accepted.where(F.col("n") >= 1).join(last_instalment_per_loan(current), "loan_no", "inner")
     waived = accepted.where(F.col("waive")).select(
         "loan_no", F.col("last_no").alias("instalment_no"), F.lit(True).alias("__waive")
     )
@@ -420,6 +412,18 @@ def instalment_deferral(
     return conform(updated.unionByName(_new_instalments(accepted)), INSTALMENT_COLUMNS)
 
 
+def instalment_deferral(
+    service_requests: DataFrame,
+    loan_requests: DataFrame,
+    loan_instalments: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The next loan_instalments after applying every accepted deferral."""
+    current = distinct_instalments(loan_instalments)
+    outcomes = deferral_outcomes(service_requests, loan_requests, current, as_of)
+    return apply_accepted(current, outcomes.where(F.col("reason").isNull()))
+
+
 INSTALMENT_DEFERRAL_SQL = f"""
 WITH cur AS (SELECT DISTINCT * FROM loan_instalments),
 rej AS ({INSTALMENT_DEFERRAL_REJECTS_SQL}),
@@ -517,16 +521,28 @@ def deferral_requests_in_sequence(
     """Applies deferral requests one at a time in arrival order; each sees the
     instalments left by earlier accepted requests of the same loan.
 
-    Requests on different loans never interact, so loans are independent
-    groups: only loans with requests go through the ordered per-loan step
-    (a loan's instalments plus its requests, a small group), and all other
-    instalments pass through untouched.
+    Requests on different loans never interact, so loans are independent.
+    A loan with a single request is applied set-based, exactly as in
+    :func:`instalment_deferral`. Only loans with several requests need the
+    ordered per-loan step; each such group is one loan's instalments and its
+    requests, and all other instalments pass through untouched.
     """
     current = distinct_instalments(loan_instalments)
     reqs = deferral_requests(service_requests, loan_requests, as_of).where(F.col("loan_no").isNotNull())
-    touched = current.join(reqs.select("loan_no").distinct(), "loan_no", "left_semi")
-    untouched = current.join(reqs.select("loan_no").distinct(), "loan_no", "left_anti")
-    req_cols = reqs.select(
+    per_loan = reqs.groupBy("loan_no").agg(F.count(F.lit(1)).alias("__requests"))
+    reqs = reqs.join(per_loan, "loan_no")
+    single = reqs.where(F.col("__requests") == 1)
+    several = reqs.where(F.col("__requests") > 1)
+    several_loans = several.select("loan_no").distinct()
+
+    # Loans with one request: static checks, then the instalment check.
+    has_instalments = current.select(F.col("loan_no")).distinct()
+    single_ok = single.where(F.col("static_reason").isNull()).join(has_instalments, "loan_no", "left_semi")
+    rest = current.join(several_loans, "loan_no", "left_anti")
+    simple = apply_accepted(rest, single_ok)
+
+    touched = current.join(several_loans, "loan_no", "left_semi")
+    req_cols = several.select(
         "loan_no", "request_id", "received_at", "n", "static_reason", F.col("rate").cast("string").alias("rate"), "waive"
     )
     applied = (
@@ -534,7 +550,7 @@ def deferral_requests_in_sequence(
         .cogroup(req_cols.groupBy("loan_no"))
         .applyInPandas(_apply_loan_requests, INSTALMENT_COLUMNS)
     )
-    return conform(untouched.unionByName(applied), INSTALMENT_COLUMNS)
+    return conform(simple.unionByName(applied), INSTALMENT_COLUMNS)
 
 
 # ------------------------------------------------------------ loan batch
