@@ -14,7 +14,6 @@ def bracket_rows(ref: DataFrame, list_name: str) -> DataFrame:
     return (
         ref.where(F.col("list_name") == list_name)
         .select("code", "low_value", "high_value", "rate")
-        .dropDuplicates(["code"])
     )
 
 

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 
 def code_list(ref: DataFrame, list_name: str, *extra: str) -> DataFrame:
-    """``(code, label, *extra)`` of one list, one row per code."""
-    rows = ref.where(F.col("list_name") == list_name).select("code", "label", *extra)
-    return rows.dropDuplicates(["code"])
+    """``(code, label, *extra)`` of one list.
+
+    The reference list holds one row per ``(list_name, code)``, so a lookup
+    adds no rows; it is filtered, not deduplicated, to keep lookups free of
+    an extra shuffle stage.
+    """
+    return ref.where(F.col("list_name") == list_name).select("code", "label", *extra)
 
 
 def with_label(

@@ -281,12 +281,12 @@ def suppliers_by_region(
     ref: DataFrame, regions: tuple[str, ...] = ("Región Metropolitana", "Región de Valparaíso")
 ) -> DataFrame:
     """Suppliers whose region label is one of ``regions``, by region then name."""
-    suppliers = ref.where(F.col("list_name") == "supplier").dropDuplicates(["code"]).select(
+    suppliers = ref.where(F.col("list_name") == "supplier").select(
         F.col("code").alias("supplier_code"), F.col("label").alias("supplier"), "parent_code"
     )
     region_rows = ref.where(
         (F.col("list_name") == "region") & F.col("label").isin(list(regions))
-    ).dropDuplicates(["code"]).select(F.col("code").alias("region_code"), F.col("label").alias("region"))
+    ).select(F.col("code").alias("region_code"), F.col("label").alias("region"))
     out = suppliers.join(
         F.broadcast(region_rows), suppliers.parent_code == region_rows.region_code, "inner"
     ).orderBy("region", "supplier")
@@ -317,7 +317,7 @@ def price_segments(
     """Dairy products in a price range, segmented by price."""
     categories = ref.where(
         (F.col("list_name") == "category") & F.col("label").contains(category_word)
-    ).dropDuplicates(["code"]).select(F.col("code").alias("cat_code"), F.col("label").alias("category"))
+    ).select(F.col("code").alias("cat_code"), F.col("label").alias("category"))
     price = F.col("unit_price")
     rows = products.where(price.between(price_from, price_to))
     rows = rows.join(F.broadcast(categories), rows.category_code == categories.cat_code, "inner")
@@ -359,7 +359,7 @@ def product_supplier_search(
     located in the chosen region codes."""
     suppliers = ref.where(
         (F.col("list_name") == "supplier") & F.col("parent_code").isin(list(regions))
-    ).dropDuplicates(["code"]).select(
+    ).select(
         F.col("code").alias("sup_code"), F.col("label").alias("supplier"), "parent_code"
     )
     suppliers = with_label(suppliers, ref, "region", "parent_code", "region", how="inner")
