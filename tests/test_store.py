@@ -48,10 +48,14 @@ def test_invoice_order_and_bands(spark):
     assert by[1].gross == 59500 and by[1].date_text == "01/03/2025" and by[1].month_text == "2025-03"
 
 
-def test_scan_prunes_and_pushes_year_filter(spark, sf_dir):
+def test_scan_prunes_and_pushes_year_filter(spark, sf_dir, capsys):
     df = store.run_invoice_classification(spark, sf_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "issued_on" in plan
+    df.explain("formatted")
+    plan = capsys.readouterr().out
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("issued_on" in line and "GreaterThanOrEqual" in line for line in pushed)
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert read and "commission_amount" not in read[0] and "seller_id" not in read[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert df.select(F.count("*")).first()[0] > 0
 
