@@ -118,3 +118,60 @@ def test_loan_batch_run(spark, sf_dir, scratch):
     n = t.service_requests.where(F.col("kind").isin("loyalty", "deferral")).count()
     assert sum(got.values()) == n
     assert ("deferral", "accepted") in got and ("loyalty", "accepted") in got
+
+
+def _brute_force_sequence(reqs, loan_rows, inst, as_of=dt.date(2026, 7, 1)):
+    """Replays deferral requests one by one in plain Python."""
+    import calendar
+
+    def add_months(d, n):
+        m = d.month - 1 + n
+        y, m = d.year + m // 12, m % 12 + 1
+        last = calendar.monthrange(y, m)[1]
+        return dt.date(y, m, last) if d.day == calendar.monthrange(d.year, d.month)[1] else dt.date(y, m, min(d.day, last))
+
+    loans_by_no = {r.loan_no: r for r in loan_rows}
+    last_year = {}
+    for r in loan_rows:
+        if r.requested_on and r.requested_on.year == as_of.year - 1:
+            last_year[r.person_id] = last_year.get(r.person_id, 0) + 1
+    table = {}
+    for r in inst:
+        table[(r.loan_no, r.instalment_no)] = r.asDict()
+    rates = {(1, 1): Decimal("0"), (1, 2): Decimal("0.005"), (2, 1): Decimal("0.01"), (3, 1): Decimal("0.02")}
+    deferrals = sorted((r for r in reqs if r.kind == "deferral" and r.loan_no is not None),
+                       key=lambda r: (r.received_at, r.request_id))
+    for r in deferrals:
+        loan = loans_by_no.get(r.loan_no)
+        if loan is None or r.person_id is None or loan.person_id != r.person_id:
+            continue
+        rate = rates.get((loan.credit_type, r.n_instalments))
+        if rate is None:
+            continue
+        mine = [k for k in table if k[0] == r.loan_no]
+        if not mine:
+            continue
+        last_no = max(k[1] for k in mine)
+        last_due = max(table[k]["due_date"] for k in mine)
+        last = table[(r.loan_no, last_no)]
+        if last_year.get(r.person_id, 0) > 1:
+            last.update(paid_date=last["due_date"], paid_amount=last["value"], balance=Decimal("0"), pay_method=2)
+        grown = (last["value"] * (1 + rate)).quantize(Decimal("0.00001"), rounding="ROUND_HALF_UP")
+        for i in range(1, r.n_instalments + 1):
+            table[(r.loan_no, last_no + i)] = dict(
+                loan_no=r.loan_no, instalment_no=last_no + i, due_date=add_months(last_due, i), value=grown,
+                paid_date=None, paid_amount=None, balance=grown, pay_method=None)
+    return [tuple(v.values()) for v in table.values()]
+
+
+def test_sequence_matches_brute_force_replay(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    reqs = t.service_requests
+    # Give one loan several requests by repeating some requests an hour later.
+    repeats = (reqs.where(F.col("kind") == "deferral").orderBy("request_id").limit(40)
+               .withColumn("request_id", F.col("request_id") + 1_000_000)
+               .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 HOUR")))
+    all_reqs = spark.createDataFrame(reqs.unionByName(repeats).collect(), SCHEMAS["service_requests"])
+    got = loans.deferral_requests_in_sequence(all_reqs, t.loan_requests, t.loan_instalments)
+    want = _brute_force_sequence(all_reqs.collect(), t.loan_requests.collect(), t.loan_instalments.collect())
+    assert rows_of(got.collect()) == rows_of(want)
