@@ -310,3 +310,13 @@ SELECT count(*) AS fines, CAST(coalesce(sum(fine), 0) AS BIGINT) AS fine_total F
 ASSIGNMENT_DISTRIBUTION_SQL = f"""
 SELECT destination, count(*) AS physicians FROM ({PHYSICIAN_ASSIGNMENT_SQL}) a GROUP BY destination
 """
+
+PHYSICIAN_INSTITUTIONAL_EMAIL_SQL = f"""
+SELECT staff_id,
+       substr(lower(substr(trim(unit_label), 1, 2))
+              || lower(CASE WHEN length(surname) > 2 THEN substr(surname, length(surname) - 2, 2)
+                            WHEN length(surname) = 2 THEN surname ELSE coalesce(surname, '') || 'x' END)
+              || coalesce(right(CAST(run AS VARCHAR), 3), '') || '{DEFAULT_EMAIL_DOMAIN}', 1, 25) AS email
+FROM {_VISITS} v
+WHERE visits < (SELECT max(visits) FROM {_VISITS} w)
+"""

@@ -23,6 +23,12 @@ def test_assignment_matches_duckdb(spark, duck, sf_dir):
                 clinic.PHYSICIAN_ASSIGNMENT_SQL)
 
 
+def test_email_matches_duckdb(spark, duck, sf_dir):
+    t = Tables(spark, sf_dir)
+    out = clinic.physician_institutional_email(clinic.physician_assignment(t.staff, t.medical_visits, t.ref_codes))
+    assert_same(out, duck, clinic.PHYSICIAN_INSTITUTIONAL_EMAIL_SQL)
+
+
 def test_payroll_matches_duckdb(spark, duck, sf_dir):
     t = Tables(spark, sf_dir)
     load = payroll.payroll_load(t.staff, t.ref_codes)
