@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shared import stored
+
 
 class Rule(NamedTuple):
     verdict: str
@@ -34,11 +36,10 @@ RULES = (
 MOST_BAD = 0.3
 #: Standard deviations between the mean and the lower bound.
 CAUTION = 1.64
-LEAST_WORDS = 20
-BAD_SHARE_OF_WORDS = 0.2
-
-MARKUP = r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>"
-SYMBOLS = r"[%#$*!]{2,}|(&amp;){2,}|\|"
+#: Characters of text that a page needs to have an outcome, and the share of symbols that makes it bad.
+LEAST_TEXT = 100
+MOST_SYMBOLS = 0.08
+SYMBOLS = "%#$*!|"
 #: Second-level suffixes such as co.uk: a general word before a country's code.
 SUFFIX = r"((?:^|\.)(?:(?:co|com|org|net|ac|gov|edu)\.[a-z]{2}|[^.]+))$"
 
@@ -63,11 +64,15 @@ def rule_for(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> tup
     return name, verdict
 
 
-def is_bad(html: Column) -> Column:
-    """Whether symbols make up much of a page's text; null for pages with little text."""
-    text = F.regexp_replace(html, MARKUP, " ")
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    return F.when(words >= LEAST_WORDS, F.regexp_count(text, F.lit(SYMBOLS)) > words * BAD_SHARE_OF_WORDS)
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """``host`` and ``bad``: whether symbols make up much of the page's text; null for
+    pages with little text."""
+    texts = pages.select(
+        url_parts(F.col("url"))[0].alias("host"), F.regexp_replace("html", r"<[^>]*>|\s+|&amp;", " ").alias("text")
+    )
+    sizes = texts.select("host", F.length("text").alias("n"), F.length(F.translate("text", SYMBOLS, "")).alias("plain"))
+    bad = F.when(F.col("n") >= LEAST_TEXT, F.col("n") - F.col("plain") > F.col("n") * MOST_SYMBOLS)
+    return sizes.select("host", bad.alias("bad"))
 
 
 def _strength(groups: DataFrame) -> float:
@@ -105,6 +110,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         .withColumn("domain", F.when(address, name).otherwise(domain))
         .withColumn("suffix", F.when(address, F.lit("")).otherwise(suffix))
     )
+    hosts = stored(hosts, "host-outcomes")
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     bad, n = suffixes.agg(F.sum("bad"), F.sum("n")).first()
@@ -122,7 +128,7 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     outcome but are judged like all others. Repeated rows are judged each.
     """
     host, path = url_parts(F.col("url"))
-    reputation = host_reputation(pages.select(host.alias("host"), is_bad(F.col("html")).alias("bad")))
+    reputation = host_reputation(page_outcomes(pages))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"))
     by_host = F.when(F.col("least") > MOST_BAD, "block").otherwise("allow")
