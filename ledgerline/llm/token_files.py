@@ -17,6 +17,8 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ from ledgerline.llm.words import text_bytes
 #: Bytes of text that one output file covers.
 FILE_BYTES = 64 << 20
 #: Characters encoded at once.
-CHUNK = 1 << 16
+CHUNK = 1 << 20
+#: Words whose ids a task remembers.
+REMEMBERED = 300_000
 WRITER_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(16 << 20),
@@ -59,29 +63,66 @@ def _chunks(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def _encoder(tokenizer: str, end_id: int, schema: pa.Schema) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: A full stop or comma that ends a word: a token of its own, whether or not a space comes before it.
+_MARK = re.compile(r"(?<=[^\W\d_])(?=[.,](?:[ \n]|$))")
+#: What byte-level vocabularies write for each byte: printable ones for themselves, others from U+0100 on.
+_PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words, most of which recur.
+
+    For a tokenizer that lower-cases, drops white space and never joins words. Words of
+    letters alone go straight to its vocabulary model, all others through all its steps.
+    """
+
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        if "<|" in text or "\u0130" in text or "\u03a3" in text:  # special tokens, and capitals without a plain lower case
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        words = _MARK.sub(" ", normalize("NFC", text).lower()).replace("\n", " ").split(" ")
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) > REMEMBERED:
+                self.known, new = {}, set(words)
+            self._learn(new)
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+
+    def _learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                self.known[word] = tuple([t.id for t in self.model.tokenize(word)])
+            elif word.isalpha() and is_normalized("NFC", word):
+                written = word.encode().decode("latin-1").translate(_BYTES)
+                self.known[word] = tuple([t.id for t in self.model.tokenize(written)])
+            else:
+                others.append(word)
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = tuple(coded.ids)
+
+
+def _encoder(tokenizer: str, end_id: int, schema: pa.Schema) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(tokenizer)
+        encoder, end = WordEncoder(tokenizer), np.array([end_id], np.int32)
         before = 0
         for batch in batches:
             for low, high in _slices(batch["text"]):
                 part = batch.slice(low, high - low)
-                pieces, owner = [], []
-                for i, text in enumerate(part["text"].to_pylist()):
-                    for piece in _chunks(text or ""):
-                        pieces.append(piece)
-                        owner.append(i)
-                coded = [np.array(e.ids, np.int32) for e in encoder.encode_batch_fast(pieces, add_special_tokens=False)]
-                n = np.bincount(owner, [len(x) for x in coded], len(part)).astype(np.int64) + 1
+                coded = [[*map(encoder.ids, _chunks(text or "")), end] for text in part["text"].to_pylist()]
+                n = np.array([sum(map(len, x)) for x in coded], np.int64)
                 ends = np.cumsum(n)
-                ids = np.full(int(ends[-1]), end_id, np.int32)
-                at = np.concatenate(([0], np.cumsum([len(x) for x in coded]))) + np.array([*owner, 0])
-                for x, a in zip(coded, at.tolist()):
-                    ids[a : a + len(x)] = x
-                lists = pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), ids)
+                lists = pa.ListArray.from_arrays(
+                    np.concatenate(([0], ends)).astype(np.int32), np.concatenate([*chain.from_iterable(coded)])
+                )
                 starts = before + ends - n
                 before += int(ends[-1])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["file"], pa.array(starts), pa.array(n), lists], schema=schema)
