@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 from unicodedata import is_normalized, normalize
@@ -63,8 +64,6 @@ def _chunks(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-#: A full stop or comma that ends a word: a token of its own, whether or not a space comes before it.
-_MARK = re.compile(r"(?<=[^\W\d_])(?=[.,](?:[ \n]|$))")
 #: What byte-level vocabularies write for each byte: printable ones for themselves, others from U+0100 on.
 _PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
 _BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
@@ -82,31 +81,38 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
-        if "<|" in text or "\u0130" in text or "\u03a3" in text:  # special tokens, and capitals without a plain lower case
+        lower = normalize("NFC", text).lower()
+        if "<|" in text or "\u0130" in text or "\u03a3" in text or not is_normalized("NFC", lower):
+            # special tokens, and capitals whose lower case depends on what is around them
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        words = _MARK.sub(" ", normalize("NFC", text).lower()).replace("\n", " ").split(" ")
+        words = lower.replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED:
                 self.known, new = {}, set(words)
             self._learn(new)
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def _learn(self, words: set[str]) -> None:
         others = []
+        marks = {mark: self._coded(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ".,"}
         for word in words:
-            if word.isascii() and word.isalpha():
-                self.known[word] = tuple([t.id for t in self.model.tokenize(word)])
-            elif word.isalpha() and is_normalized("NFC", word):
-                written = word.encode().decode("latin-1").translate(_BYTES)
-                self.known[word] = tuple([t.id for t in self.model.tokenize(written)])
+            mark = marks.get(word[-1:], b"")
+            letters = word[:-1] if mark else word
+            if letters.isalpha():
+                written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTES)
+                self.known[word] = self._coded([t.id for t in self.model.tokenize(written)]) + mark
             else:
                 others.append(word)
         for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = tuple(coded.ids)
+            self.known[word] = self._coded(coded.ids)
+
+    @staticmethod
+    def _coded(ids: list[int]) -> bytes:
+        return array("i", ids).tobytes()
 
 
 def _encoder(tokenizer: str, end_id: int, schema: pa.Schema) -> Callable:
