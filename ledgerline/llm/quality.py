@@ -146,7 +146,8 @@ def rate_documents(documents: DataFrame, labels: DataFrame, keep_text: bool = Fa
     Without any trusted document everything with text is kept.
     """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    trusted = documents.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id"), "left_semi")
+    # labels grow with the corpus, so their ids are merged with the documents' at every size
+    trusted = documents.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left_semi")
     model = train(trusted)
     slim = with_cost(documents.select("doc_id", "lang", "text"), model).where("symbols > 0").select("doc_id", "lang", "bits", "symbols")
     known = stored(slim.join(good, F.col("doc_id") == F.col("good_id"), "left_semi"), "trusted-costs")
