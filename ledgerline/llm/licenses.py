@@ -64,8 +64,8 @@ RULES = (
 
 #: Every known sentence has one of these; a text without any needs no closer look.
 CUE = r"(?i)licen[sc]e|permission|redistribution"
-#: White space after the end of a sentence, before a list mark, or an empty line.
-SENTENCE_END = r"(?<=[.!?:])[\s*#/>-]+|\n[\s*#/>-]*\n|\n?\s*(?:\d|[a-z])[.)]\s+(?=[A-Z])"
+#: White space and comment marks after the end of a sentence, or an empty line.
+SENTENCE_END = r"(?<=[.!?:])[\s*#/>-]+|\n[\s*#/>-]*\n"
 
 
 def normalised(sentence: str) -> str:
