@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import col_
 
 
+def mean_rounded(c: str | Column, decimals: int = 2) -> Column:
+    """Aggregate: the mean of a decimal with at most ``decimals`` places, rounded once,
+    half away from zero, from its exact sum and count. Null when there is no value."""
+    c = col_(c)
+    total, n = F.sum(c), F.count(c)
+    units = (F.abs(total) * F.lit(10**decimals)).cast("decimal(36,0)")
+    mean = F.call_function("div", units * 2 + n, n * 2).cast("decimal(20,0)") / F.lit(10**decimals)
+    return F.when(n > 0, F.when(total < 0, -mean).otherwise(mean)).cast(f"decimal(20,{decimals})")
+
+
+def right_aligned(text: Column, width: int, fill: str = " ") -> Column:
+    """Fills ``text`` on the left to ``width`` characters; longer text stays whole."""
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit(fill))
+
+
 def round_whole(c: str | Column) -> Column:
     """Rounds half away from zero to a whole number, as bigint."""
     return F.round(col_(c), 0).cast("bigint")
@@ -31,7 +46,7 @@ def money(c: str | Column, symbol: str = "$", width: int | None = None) -> Colum
     the number (not the symbol). Null stays null."""
     text = grouped(c, 0)
     if width is not None:
-        text = F.lpad(text, width, " ")
+        text = right_aligned(text, width)
     return F.concat(F.lit(symbol), text)
 
 
@@ -51,7 +66,7 @@ def shortest_decimal(c: str | Column) -> Column:
 def zero_filled_grouped(c: str | Column, digits: int = 8) -> Column:
     """Zero-fills to ``digits`` and groups thousands: 4018955 gives ``04,018,955``."""
     c = col_(c)
-    filled = F.lpad(c.cast("string"), digits, "0")
+    filled = right_aligned(c.cast("string"), digits, "0")
     # Group from the right: a comma before each block of three digits.
     grouped_text = F.regexp_replace(filled, r"(\d)(?=(\d{3})+$)", "$1,")
     return F.when(c < 0, grouped(c, 0)).otherwise(grouped_text)

@@ -1,7 +1,7 @@
 """Code-to-label lookups against the ``ref_codes`` reference list.
 
-``ref_codes`` is small and fixed (its size is checked when read), so lookups
-broadcast it: the large side is never shuffled for a label.
+Spark picks the join from the list's real size: a short list is broadcast and the
+large side is not shuffled for a label, a long one is merged.
 """
 
 from __future__ import annotations
@@ -37,10 +37,5 @@ def with_label(
         F.col("code").alias(f"__{label_col}_code"), F.col("label").alias(label_col)
     )
     key = F.col(code_col) if isinstance(code_col, str) else code_col
-    joined = df.join(F.broadcast(codes), key == F.col(f"__{label_col}_code"), how)
+    joined = df.join(codes, key == F.col(f"__{label_col}_code"), how)
     return joined.drop(f"__{label_col}_code")
-
-
-def labels_map(ref: DataFrame, list_name: str) -> DataFrame:
-    """The list as ``(code, label)`` ready to broadcast."""
-    return F.broadcast(code_list(ref, list_name))

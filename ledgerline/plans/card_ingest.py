@@ -28,8 +28,8 @@ QUARANTINE_COLUMNS = SCHEMAS["card_txns"] + ", reasons array<string>"
 def validate_deliveries(card_txns: DataFrame, cards: DataFrame, ref: DataFrame) -> DataFrame:
     """Latest delivery per transaction with ``reasons``, the failed checks."""
     latest = latest_per_key(card_txns, ["card_no", "txn_no"], "ingested_at")
-    types = F.broadcast(code_list(ref, "txn_type").select(F.col("code").alias("__type"), F.lit(True).alias("__type_ok")))
-    known_cards = cards.select(F.col("card_no").alias("__card")).distinct().withColumn("__card_ok", F.lit(True))
+    types = code_list(ref, "txn_type").select(F.col("code").alias("__type"), F.lit(True).alias("__type_ok"))
+    known_cards = cards.select(F.col("card_no").alias("__card")).withColumn("__card_ok", F.lit(True))
     checked = latest.join(types, latest.type_code == F.col("__type"), "left").join(
         known_cards, latest.card_no == F.col("__card"), "left"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import duck
 from ledgerline.functions.dates import DEFAULT_AS_OF, years_truncated
-from ledgerline.functions.numbers import grouped, money, plain_whole, zero_filled_grouped
+from ledgerline.functions.numbers import grouped, mean_rounded, money, plain_whole, right_aligned, zero_filled_grouped
 from ledgerline.functions.schema import conform
 from ledgerline.functions.text import after_first, initcap_words, join_text, join_words, rut_text
 from ledgerline.operators.lookup import code_list, with_label
@@ -106,8 +106,8 @@ def credit_class_summary(people: DataFrame) -> DataFrame:
         .groupBy(cls.alias("credit_class"))
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.round(F.avg(F.coalesce(balance, zero)), 2).alias("avg_balance"),
-            F.round(F.avg(F.coalesce(limit, zero)), 2).alias("avg_credit"),
+            mean_rounded(F.coalesce(balance, zero)).alias("avg_balance"),
+            mean_rounded(F.coalesce(limit, zero)).alias("avg_credit"),
             F.sum(F.coalesce(balance, zero)).alias("total_balance"),
         )
         .orderBy(F.col("customers").desc())
@@ -145,7 +145,7 @@ def income_brackets(
         people.where(income.between(min_income, max_income) & F.col("mobile").isNotNull())
         .select(
             "person_id",
-            join_text(F.lpad(grouped("run"), 11, " "), "-", F.col("dv")).alias("rut_text"),
+            join_text(right_aligned(grouped("run"), 11), "-", F.col("dv")).alias("rut_text"),
             join_words(
                 initcap_words("first_name"), initcap_words("surname"), initcap_words("second_surname")
             ).alias("full_name"),
@@ -200,8 +200,8 @@ def collection_candidates(
         F.col("code").alias("__prof_code"), F.upper("label").alias("profession")
     ).where(F.col("profession").isin(list(professions)))
     rows = people.where(F.year("enrolled_on") > avg_year)
-    rows = rows.join(F.broadcast(types), rows.client_type_code == types.__type_code, "inner")
-    rows = rows.join(F.broadcast(profs), rows.profession_code == profs.__prof_code, "inner")
+    rows = rows.join(types, rows.client_type_code == types.__type_code, "inner")
+    rows = rows.join(profs, rows.profession_code == profs.__prof_code, "inner")
     out = rows.select(
         "person_id",
         "run",

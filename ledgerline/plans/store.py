@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF, in_previous_year
-from ledgerline.functions.numbers import round_whole
+from ledgerline.functions.numbers import mean_rounded, round_whole
 from ledgerline.functions.schema import conform
 from ledgerline.functions.text import join_text
 from ledgerline.operators.lookup import with_label
@@ -137,7 +137,7 @@ def monthly_sales(
         .agg(
             F.count(F.lit(1)).alias("documents"),
             F.sum(net).alias("total"),
-            F.round(F.avg(net), 2).alias("avg_net"),
+            mean_rounded(net.cast("decimal(18,2)")).alias("avg_net"),
             F.max(net).alias("max_net"),
             F.min(net).alias("min_net"),
         )
@@ -288,7 +288,7 @@ def suppliers_by_region(
         (F.col("list_name") == "region") & F.col("label").isin(list(regions))
     ).select(F.col("code").alias("region_code"), F.col("label").alias("region"))
     out = suppliers.join(
-        F.broadcast(region_rows), suppliers.parent_code == region_rows.region_code, "inner"
+        region_rows, suppliers.parent_code == region_rows.region_code, "inner"
     ).orderBy("region", "supplier")
     return conform(out, SUPPLIERS_BY_REGION_COLUMNS)
 
@@ -320,7 +320,7 @@ def price_segments(
     ).select(F.col("code").alias("cat_code"), F.col("label").alias("category"))
     price = F.col("unit_price")
     rows = products.where(price.between(price_from, price_to))
-    rows = rows.join(F.broadcast(categories), rows.category_code == categories.cat_code, "inner")
+    rows = rows.join(categories, rows.category_code == categories.cat_code, "inner")
     rows = with_label(rows, ref, "brand", "brand_code", "brand", how="inner")
     out = rows.withColumn(
         "segment",
@@ -368,7 +368,7 @@ def product_supplier_search(
         & F.col("unit_price").between(price_from, price_to)
         & (F.col("stock") > min_stock)
     )
-    out = rows.join(F.broadcast(suppliers), rows.supplier_code == suppliers.sup_code, "inner").orderBy(
+    out = rows.join(suppliers, rows.supplier_code == suppliers.sup_code, "inner").orderBy(
         F.col("unit_price").asc()
     )
     return conform(out, PRODUCT_SUPPLIER_SEARCH_COLUMNS)

@@ -90,10 +90,6 @@ DOMAIN_TABLES: tuple[str, ...] = (
     "engagements",
 )
 
-# ref_codes is a fixed reference list (one row per code of each lookup list).
-# It is broadcast into joins, so its size is checked once per reader.
-REFERENCE_ROW_LIMIT = 100_000
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -111,25 +107,13 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
-        self._reference_checked = False
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
-        if name == "ref_codes" and not self._reference_checked:
-            self._check_reference_size(self._cache[name])
         return self._cache[name]
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
-
-    def _check_reference_size(self, ref: DataFrame) -> None:
-        n = ref.limit(REFERENCE_ROW_LIMIT + 1).count()
-        if n > REFERENCE_ROW_LIMIT:
-            raise ValueError(
-                f"ref_codes has more than {REFERENCE_ROW_LIMIT} rows; "
-                "it is broadcast into joins and must stay a small reference list"
-            )
-        self._reference_checked = True
