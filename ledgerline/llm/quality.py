@@ -1,14 +1,19 @@
 """Rates documents by how likely a language model finds their text.
 
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing, trained
-on the whole text of all documents labelled as good. Its symbols are ``CLASSES``
-classes of bytes, and it looks ``ORDER`` - 1 symbols back. Counts of n-grams are summed
-over all trusted text, then joined by context for the smoothed terms of every order.
-Since there are only ``CLASSES`` ** ``ORDER`` n-grams, the finished model is a table of
-fixed size, 21 MB, that every task can hold.
-
-A document is rejected when its perplexity is above the ``KEPT`` quantile of the
-trusted documents in its language, times ``MARGIN``.
+on the whole text of documents labelled as good. Its symbols are ``CLASSES`` classes of
+bytes, and it looks ``ORDER`` - 1 symbols back. N-grams of all texts are counted; joins
+of each order's counts with its contexts and with the order below give every n-gram's
+cost in bits. These tables grow with the corpus and are spread over the cluster.
+
+N-grams that make up at least 1 / ``COMMON`` of all text are looked up on the spot: there
+can't be more than ``COMMON`` of them, and usually far fewer hold nearly all text. The
+rest of a document's n-grams are joined with the table of costs, where none of them can
+be frequent enough to crowd a task.
+
+A document is rejected when its perplexity is above the ``KEPT`` quantile of trusted
+documents in its language, times ``MARGIN``. These are trusted documents that the model
+was not trained on, one in ``HELD_OUT``.
 """
 
 from __future__ import annotations
@@ -24,7 +29,9 @@ from ledgerline.llm.shared import stored
 from ledgerline.llm.words import text_bytes
 
 CLASSES = 48
-ORDER = 4
+ORDER = 6
+COMMON = 1 << 22
+HELD_OUT = 4
 KEPT = 0.99
 MARGIN = 1.15
 #: Trusted documents that a language needs for a threshold of its own.
@@ -48,7 +55,7 @@ _CLASS[224:256] = 47
 
 def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The n-gram that ends at each byte. Before a text stands blank space."""
-    symbols = _CLASS[data].astype(np.int32)
+    symbols = _CLASS[data].astype(np.int64)
     out = symbols.copy()
     starts, ends = bounds[:-1], bounds[1:]
     for back in range(1, ORDER):
@@ -61,24 +68,25 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts ``low`` to ``high`` at a time: their bounds, their distinct n-grams, and which of these ends at each byte."""
     data, bounds = text_bytes(column)
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + PIECE, side="right")) - 1)
-        yield low, high, data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
+        own = bounds[low : high + 1] - bounds[low]
+        found = pa.array(grams(data[bounds[low] : bounds[high]], own)).dictionary_encode()
+        yield low, high, own, found.dictionary.to_numpy(), found.indices.to_numpy()
         low = high
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CLASSES**ORDER, np.int64)
     for batch in batches:
-        for _, _, data, bounds in _pieces(batch["text"]):
-            total += np.bincount(grams(data, bounds), minlength=len(total))
-    used = np.flatnonzero(total)
-    for at in range(0, len(used), 1 << 18):
-        part = used[at : at + (1 << 18)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["gram", "n"])
+        learn = batch["learn"].to_numpy(zero_copy_only=False)
+        for low, high, bounds, distinct, which in _pieces(batch["text"]):
+            used = np.bincount(which, minlength=len(distinct))
+            n = np.bincount(which[np.repeat(learn[low:high], np.diff(bounds))], minlength=len(distinct))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (distinct, used, n)], ["gram", "used", "n"])
 
 
 def _discounts(counts: DataFrame) -> tuple[float, float, float]:
@@ -89,84 +97,102 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
     return tuple(min(k, max(0.1, k - (k + 1) * y * b / a)) if a else 0.5 * k for k, a, b in steps)
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Bits that each n-gram's last symbol costs after the others, by n-gram."""
-    counts = stored(trusted.select("text").mapInArrow(_count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    orders = [counts]
+def gram_costs(texts: DataFrame) -> DataFrame:
+    """Every n-gram in ``texts`` (``text``, ``learn``): ``gram``, ``used`` (how often it occurs)
+    and ``bits`` (what its last symbol costs after the others, by the texts to ``learn`` from)."""
+    counts = texts.select("text", "learn").mapInArrow(_count, "gram long, used long, n long")
+    levels = [stored(counts.groupBy("gram").agg(F.sum("used").alias("used"), F.sum("n").alias("n")), "gram-counts")]
     for order in range(ORDER - 1, 0, -1):  # lower orders count the symbols seen before an n-gram
-        orders.append(orders[-1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count("*").alias("n")))
-    chance = np.full(1, 1 / CLASSES)
-    for order, counts in enumerate(reversed(orders), 1):
-        one, two, more = _discounts(counts)
-        loss = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        rows = counts.withColumn("context", F.floor(F.col("gram") / CLASSES).cast("int")).withColumn("loss", loss)
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("loss").alias("left"))
-        terms = rows.join(contexts, "context").select(
-            "gram", "context", ((F.col("n") - F.col("loss")) / F.col("total")).alias("term"), (F.col("left") / F.col("total")).alias("rest")
-        ).toArrow()
-        own, rest = np.zeros(CLASSES**order), np.ones(CLASSES ** (order - 1))
-        own[terms["gram"].to_numpy()] = terms["term"].to_numpy()
-        rest[terms["context"].to_numpy()] = terms["rest"].to_numpy()
-        # after the contexts of this order, the chance of the order below is repeated for every first symbol
-        lower = np.tile(chance, CLASSES) if order > 1 else np.repeat(chance, CLASSES)
-        chance = own + np.repeat(rest, CLASSES) * lower
-    return (-np.log2(chance)).astype(np.float32)
-
-
-def _score(shared_model):
+        shorter = levels[-1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        levels.append(stored(shorter, f"gram-counts-{order}"))
+    costs = None
+    for order, level in enumerate(reversed(levels), 1):
+        one, two, more = _discounts(level)
+        loss = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        rows = level.withColumn("context", F.floor(F.col("gram") / CLASSES)).withColumn("loss", loss)
+        rows = rows.join(rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("loss").alias("left")), "context")
+        if costs is None:
+            rows = rows.withColumn("lower", F.lit(1 / CLASSES))
+        else:
+            shorter = costs.select(F.col("gram").alias("ending"), F.col("chance").alias("lower"))
+            rows = rows.join(shorter, F.col("gram") % CLASSES ** (order - 1) == F.col("ending"))
+        chance = (F.col("n") - F.col("loss") + F.col("left") * F.col("lower")) / F.col("total")
+        costs = rows.withColumn("chance", F.when(F.col("total") > 0, chance).otherwise(F.col("lower")))
+    return stored(costs.select("gram", "used", (-F.log2("chance")).alias("bits")), "gram-costs")
+
+
+def _score(shared_costs):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared_model.value
+        common, costs = shared_costs.value
         for batch in batches:
-            costs, sizes = [], []
-            for _, _, data, bounds in _pieces(batch["text"]):
-                total = np.concatenate(([0.0], np.cumsum(bits[grams(data, bounds)], dtype=np.float64)))
-                costs.append(total[bounds[1:]] - total[bounds[:-1]])
-                sizes.append(np.diff(bounds))
-            names = [*batch.schema.names, "bits", "symbols"]
-            more = [pa.array(np.concatenate(x) if x else [], t) for x, t in ((costs, pa.float64()), (sizes, pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *more], names)
+            others = batch.drop_columns(["text"])
+            for low, high, bounds, distinct, which in _pieces(batch["text"]):
+                place = np.searchsorted(common[:-1], distinct)
+                hit = common[place] == distinct
+                total = np.concatenate(([0.0], np.cumsum(np.where(hit, costs[place], 0.0)[which])))
+                rare = np.flatnonzero(~hit[which])
+                more = [
+                    pa.array(total[bounds[1:]] - total[bounds[:-1]]),
+                    pa.array(np.diff(bounds)),
+                    pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), distinct[which[rare]]),
+                ]
+                yield pa.RecordBatch.from_arrays([*others.slice(low, high - low).columns, *more], [*others.schema.names, "bits", "symbols", "rare"])
 
     return run
 
 
-def with_cost(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """Adds ``bits``, the cost of the whole text, and ``symbols``, its length in bytes."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(_score(shared), f"{schema}, bits double, symbols long")
-
-
-def rate_documents(documents: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
+def with_cost(documents: DataFrame, costs: DataFrame, common: int = COMMON) -> DataFrame:
+    """``documents`` with ``bits``, the cost of the whole text, and ``symbols``, its length
+    in bytes, instead of ``text``. ``costs`` must hold all their n-grams."""
+    total = costs.agg(F.sum("used")).first()[0] or 0
+    frequent = costs.where(F.col("used") >= total / common).select("gram", "bits").toArrow().sort_by("gram")
+    # a last entry that no n-gram equals, for those above all others
+    table = np.append(frequent["gram"].to_numpy(), -1), np.append(frequent["bits"].to_numpy(), 0.0)
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
+    scored = documents.mapInArrow(_score(shared), f"{schema}, bits double, symbols long, rare array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text-costs")
+    rare = scored.select("row", F.explode("rare").alias("gram")).join(costs.select("gram", F.col("bits").alias("cost")), "gram")
+    rare = rare.groupBy("row").agg(F.sum("cost").alias("cost"))
+    whole = F.col("bits") + F.coalesce("cost", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").withColumn("bits", whole).drop("row", "cost")
+
+
+def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``lang``, ``perplexity`` (by symbol),
-    ``threshold`` (of the language) and ``keep``; with ``keep_text`` also all columns of
-    ``documents``.
+    ``threshold`` (of the language), ``keep`` and ``text_hash``.
 
     Null and empty texts have no perplexity and are rejected. A null language is a
     language of its own; one with few trusted documents takes the threshold of all.
     Without any trusted document everything with text is kept.
     """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct()
+    held_out = F.pmod(F.xxhash64("good_id"), F.lit(HELD_OUT)) == 0
     # labels grow with the corpus, so their ids are merged with the documents' at every size
-    trusted = documents.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left_semi")
-    model = train(trusted)
-    slim = with_cost(documents.select("doc_id", "lang", "text"), model).where("symbols > 0").select("doc_id", "lang", "bits", "symbols")
-    known = stored(slim.join(good, F.col("doc_id") == F.col("good_id"), "left_semi"), "trusted-costs")
+    texts = documents.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
+    costs = gram_costs(texts.select("text", (F.col("good_id").isNotNull() & ~held_out).alias("learn")))
+    slim = documents.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), "text")
+    rows = stored(with_cost(slim, costs), "document-costs")
+    known = stored(rows.where("symbols > 0").join(good.where(held_out), F.col("doc_id") == F.col("good_id"), "left_semi"), "trusted-costs")
     usual, n_known = known.agg(F.sum("bits") / F.sum("symbols"), F.count("*")).first()
     usual = usual or 0.0
     perplexity = F.pow(F.lit(2.0), (F.col("bits") + usual * STEADY) / (F.col("symbols") + STEADY))
     limit = F.percentile_approx(perplexity, F.lit(KEPT), F.lit(10000)) * MARGIN
     overall = known.agg(limit).first()[0] if n_known else float("inf")
     limits = known.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("_limit"), F.count("*").alias("_n")).where(F.col("_n") >= LEAST_TRUSTED)
-    rows = with_cost(documents if keep_text else documents.select("doc_id", "lang", "text"), model)
-    rows = rows if keep_text else rows.drop("text")
     rows = rows.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     rows = rows.withColumn("perplexity", F.when(F.col("symbols") > 0, perplexity)).withColumn("threshold", F.coalesce("_limit", F.lit(overall)))
-    return rows.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))).drop("_lang", "_limit", "_n", "bits", "symbols")
+    keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+    return rows.select("doc_id", "lang", "perplexity", "threshold", keep.alias("keep"), "text_hash")
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are kept, with all their columns."""
-    return rate_documents(documents, labels, keep_text=True).where("keep").select(*documents.columns)
+    rejected = rate_documents(documents, labels).where("NOT keep").select(
+        F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), F.col("text_hash").alias("_hash")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("lang").eqNullSafe(F.col("_lang")) & (F.xxhash64("text") == F.col("_hash"))
+    return documents.join(rejected, same, "left_anti")
 
 
 def run_rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 All texts here are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -189,13 +191,58 @@ def test_viterbi_matches_brute_force():
         assert path[low:high].tolist() == best
 
 
-def test_quality_chances_add_up_and_separate(spark, sf_dir):
+def kneser_ney_bits(learned, texts):
+    """The cost of each text by the textbook formulas, one n-gram at a time."""
+
+    def ngrams(text):
+        symbols = [0] * (quality.ORDER - 1) + [int(quality._CLASS[b]) for b in text.encode()]
+        return [tuple(symbols[i : i + quality.ORDER]) for i in range(len(symbols) - quality.ORDER + 1)]
+
+    counts = {quality.ORDER: Counter(g for t in learned for g in ngrams(t))}
+    for order in range(quality.ORDER - 1, 0, -1):
+        counts[order] = Counter(g[1:] for g in counts[order + 1])
+    loss = {}
+    for order, own in counts.items():
+        n1, n2, n3, n4 = (sum(n == k for n in own.values()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        raw = [k - (k + 1) * y * b / a if a else 0.5 * k for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        loss[order] = [min(k, max(0.1, x)) if a else x for k, x, a in zip((1, 2, 3), raw, (n1, n2, n3))]
+
+    def chance(gram):
+        order = len(gram)
+        if not order:
+            return 1 / quality.CLASSES
+        after = [n for g, n in counts[order].items() if g[:-1] == gram[:-1]]
+        n, lower = counts[order][gram], chance(gram[1:])
+        if not after:
+            return lower
+        lost = [loss[order][min(x, 3) - 1] for x in after]
+        return ((n - loss[order][min(n, 3) - 1] if n else 0) + sum(lost) * lower) / sum(after)
+
+    return [sum(-math.log2(chance(g)) for g in ngrams(t)) for t in texts]
+
+
+def test_costs_match_the_textbook_formulas(spark):
+    learned = ["the cat sat on the mat, the dog too", "a cat and a dog\nand a hat", "été, 12 hats"]
+    others = ["the hat sat", "", "QQ zebra ## 99", "x", "漢字 cat"]
+    frame = spark.createDataFrame([(t, i < 3) for i, t in enumerate(learned + others)] + [(None, False)], "text string, learn boolean")
+    costs = quality.gram_costs(frame)
+    expected = dict(zip(learned + others, kneser_ney_bits(learned, learned + others)))
+    texts = frame.select("text", F.col("text").alias("name"))
+    for common in (1, 60, quality.COMMON):  # n-grams looked up on the spot and joined ones cost the same
+        found = {r["name"]: r["bits"] for r in quality.with_cost(texts, costs, common).collect()}
+        assert found.pop(None) == 0 and found == pytest.approx(expected)
+
+
+def test_good_documents_stay_and_junk_goes(spark, sf_dir):
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
-    chance = 2.0 ** -quality.train(docs.limit(50)).astype(float).reshape(-1, quality.CLASSES)
-    assert np.allclose(chance.sum(1), 1, atol=1e-4)
     rows = quality.rate_documents(docs, labels).join(labels, "doc_id").where("toxic = 0")
     kept = {r["quality"]: r["kept"] for r in rows.groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()}
     assert kept[1] > 0.98 and kept[0] < 0.3
     none = labels.where("doc_id < 0")
-    odd = {r["doc_id"]: r["keep"] for r in quality.rate_documents(documents(spark, ODD), none).collect()}
-    assert odd[903] and not odd[900] and not odd[901]
+    rated = quality.rate_documents(documents(spark, ODD), none).collect()
+    odd = {r["doc_id"]: r["keep"] for r in rated}
+    assert len(rated) == len(ODD) and odd[903] and odd[None] and not odd[900] and not odd[901]
+    stay = quality.good_documents(documents(spark, ODD), none)
+    assert stay.columns == documents(spark, ODD).columns and stay.count() == sum(r["keep"] for r in rated)
+    assert quality.rate_documents(documents(spark, []), labels).count() == 0
