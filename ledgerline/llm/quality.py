@@ -7,9 +7,9 @@ of each order's counts with its contexts and with the order below give every n-g
 cost in bits. These tables grow with the corpus and are spread over the cluster.
 
 N-grams that make up at least 1 / ``COMMON`` of all text are looked up on the spot: there
-can't be more than ``COMMON`` of them, and usually far fewer hold nearly all text. The
-rest of a document's n-grams are joined with the table of costs, where none of them can
-be frequent enough to crowd a task.
+can't be more than ``COMMON`` of them, 200 MB at worst, and usually far fewer hold nearly
+all text. The rest of a document's n-grams are joined with the table of costs, where none
+of them can be frequent enough to crowd a task.
 
 A document is rejected when its perplexity is above the ``KEPT`` quantile of trusted
 documents in its language, times ``MARGIN``. These are trusted documents that the model
@@ -30,7 +30,7 @@ from ledgerline.llm.words import text_bytes
 
 CLASSES = 48
 ORDER = 6
-COMMON = 1 << 22
+COMMON = 1 << 24
 HELD_OUT = 4
 KEPT = 0.99
 MARGIN = 1.15
@@ -129,7 +129,7 @@ def _score(shared_costs):
             for low, high, bounds, distinct, which in _pieces(batch["text"]):
                 place = np.searchsorted(common[:-1], distinct)
                 hit = common[place] == distinct
-                total = np.concatenate(([0.0], np.cumsum(np.where(hit, costs[place], 0.0)[which])))
+                total = np.concatenate(([0.0], np.cumsum(np.where(hit, costs[place], 0.0)[which], dtype=np.float64)))
                 rare = np.flatnonzero(~hit[which])
                 more = [
                     pa.array(total[bounds[1:]] - total[bounds[:-1]]),
@@ -147,7 +147,7 @@ def with_cost(documents: DataFrame, costs: DataFrame, common: int = COMMON) -> D
     total = costs.agg(F.sum("used")).first()[0] or 0
     frequent = costs.where(F.col("used") >= total / common).select("gram", "bits").toArrow().sort_by("gram")
     # a last entry that no n-gram equals, for those above all others
-    table = np.append(frequent["gram"].to_numpy(), -1), np.append(frequent["bits"].to_numpy(), 0.0)
+    table = np.append(frequent["gram"].to_numpy(), -1), np.append(frequent["bits"].to_numpy(), 0.0).astype(np.float32)
     shared = documents.sparkSession.sparkContext.broadcast(table)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
     scored = documents.mapInArrow(_score(shared), f"{schema}, bits double, symbols long, rare array<long>")
