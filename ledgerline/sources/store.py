@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,19 +54,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def assert_not_input(df: DataFrame, target: str) -> None:
-    """Refuses to write ``df`` under ``target`` when ``df`` reads files there."""
-    prefix = _path_of(target).rstrip("/") + "/"
-    for f in df.inputFiles():
-        if _path_of(f).startswith(prefix):
-            raise ValueError(f"refusing to write {target}: the plan reads {f}")
-
-
-def _path_of(uri: str) -> str:
-    """The path part of a file URI or plain path (``file:///a/b`` gives ``/a/b``)."""
-    return urlparse(uri).path if "://" in uri or uri.startswith("file:") else uri
-
-
 class TableStore:
     """Tables under ``root``: ``root/<table>/run=<run_id>/`` plus a publish log."""
 
@@ -84,13 +71,18 @@ class TableStore:
         run_id: str,
         partition_by: list[str] | None = None,
     ) -> str:
-        """Writes ``df`` as a new, unpublished version of ``table``."""
+        """Writes ``df`` as a new, unpublished version of ``table``. A version that
+        exists is never written again, so no write can destroy what a plan reads."""
         path = self.version_path(table, run_id)
-        assert_not_input(df, path)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        try:
+            writer.parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_ALREADY_EXISTS":
+                raise ValueError(f"refusing to write {path}: this version exists") from exc
+            raise
         return path
 
     def publish(self, versions: dict[str, str], run_id: str) -> None:
