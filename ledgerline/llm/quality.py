@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import stored
@@ -39,6 +39,10 @@ LEAST_TRUSTED = 30
 #: Each text is scored as if so many symbols of average difficulty came with it, so that a few odd ones don't condemn a short text.
 STEADY = 60
 PIECE = 4 << 20
+#: Counts of n-grams travel in so many shards, a prime number to make them even.
+SHARDS = 4093
+#: N-grams that a task holds before it passes their counts on.
+HELD = 2_000_000
 
 #: Class 0 is blank space, 1 a line break, 2 to 27 the letters a to z; then capitals, digits and kinds of marks.
 _CLASS = np.zeros(256, np.uint8)
@@ -80,13 +84,36 @@ def _pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         low = high
 
 
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(counts).group_by("gram").aggregate([("used", "sum"), ("n", "sum")])
+
+
+def _by_shard(counts: pa.Table) -> pa.RecordBatch:
+    """One row per shard, with its n-grams in order: far smaller to shuffle than a row per n-gram."""
+    gram, used, n = (counts[name].to_numpy() for name in ("gram", "used_sum", "n_sum"))
+    order = np.lexsort((gram, gram % SHARDS))
+    shards, starts = np.unique(gram[order] % SHARDS, return_index=True)
+    bounds = np.append(starts, len(gram)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(bounds, x[order]) for x in ((gram // SHARDS).astype(np.int32), used, n)]
+    return pa.RecordBatch.from_arrays([pa.array(shards), *lists], ["shard", "high", "used", "n"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
     for batch in batches:
         learn = batch["learn"].to_numpy(zero_copy_only=False)
         for low, high, bounds, distinct, which in _pieces(batch["text"]):
             used = np.bincount(which, minlength=len(distinct))
             n = np.bincount(which[np.repeat(learn[low:high], np.diff(bounds))], minlength=len(distinct))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (distinct, used, n)], ["gram", "used", "n"])
+            held.append(pa.table({"gram": distinct, "used": used, "n": n}))
+            if sum(map(len, held)) > HELD:
+                merged = _summed(held)
+                held = [merged.rename_columns(["gram", "used", "n"])]
+                if len(merged) > HELD // 2:
+                    yield _by_shard(merged)
+                    held = []
+    if held:
+        yield _by_shard(_summed(held))
 
 
 def _discounts(counts: DataFrame) -> tuple[float, float, float]:
@@ -100,7 +127,9 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
 def gram_costs(texts: DataFrame) -> DataFrame:
     """Every n-gram in ``texts`` (``text``, ``learn``): ``gram``, ``used`` (how often it occurs)
     and ``bits`` (what its last symbol costs after the others, by the texts to ``learn`` from)."""
-    counts = texts.select("text", "learn").mapInArrow(_count, "gram long, used long, n long")
+    shards = texts.select("text", "learn").mapInArrow(_count, "shard long, high array<int>, used array<long>, n array<long>")
+    counts = shards.repartition("shard").select("shard", F.inline(F.arrays_zip("high", "used", "n")))
+    counts = counts.select((F.col("high") * F.lit(SHARDS).cast("long") + F.col("shard")).alias("gram"), "used", "n")
     levels = [stored(counts.groupBy("gram").agg(F.sum("used").alias("used"), F.sum("n").alias("n")), "gram-counts")]
     for order in range(ORDER - 1, 0, -1):  # lower orders count the symbols seen before an n-gram
         shorter = levels[-1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
@@ -158,6 +187,11 @@ def with_cost(documents: DataFrame, costs: DataFrame, common: int = COMMON) -> D
     return scored.drop("rare").join(rare, "row", "left").withColumn("bits", whole).drop("row", "cost")
 
 
+def _held_out(doc_id: str) -> Column:
+    """Whether the model is not to learn from this document. A null id counts as not held out."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(HELD_OUT)) == 0
+
+
 def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``lang``, ``perplexity`` (by symbol),
     ``threshold`` (of the language), ``keep`` and ``text_hash``.
@@ -166,14 +200,15 @@ def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     language of its own; one with few trusted documents takes the threshold of all.
     Without any trusted document everything with text is kept.
     """
-    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    held_out = F.pmod(F.xxhash64("good_id"), F.lit(HELD_OUT)) == 0
-    # labels grow with the corpus, so their ids are merged with the documents' at every size
-    texts = documents.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
-    costs = gram_costs(texts.select("text", (F.col("good_id").isNotNull() & ~held_out).alias("learn")))
+    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("good_id")).distinct()
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # labels grow with the corpus, so their ids are merged with the documents' at every size; texts that are held out anyway stay where they are
+    learned = texts.where(~_held_out("doc_id")).join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
+    learned = learned.select("text", F.col("good_id").isNotNull().alias("learn"))
+    costs = gram_costs(learned.union(texts.where(_held_out("doc_id")).select("text", F.lit(False))))
     slim = documents.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), "text")
     rows = stored(with_cost(slim, costs), "document-costs")
-    known = stored(rows.where("symbols > 0").join(good.where(held_out), F.col("doc_id") == F.col("good_id"), "left_semi"), "trusted-costs")
+    known = stored(rows.where("symbols > 0").join(good.where(_held_out("good_id")), F.col("doc_id") == F.col("good_id"), "left_semi"), "trusted-costs")
     usual, n_known = known.agg(F.sum("bits") / F.sum("symbols"), F.count("*")).first()
     usual = usual or 0.0
     perplexity = F.pow(F.lit(2.0), (F.col("bits") + usual * STEADY) / (F.col("symbols") + STEADY))
