@@ -89,9 +89,9 @@ def _summed(counts: list[pa.Table]) -> pa.Table:
 
 
 def _by_shard(counts: pa.Table) -> pa.RecordBatch:
-    """One row per shard, with its n-grams in order: far smaller to shuffle than a row per n-gram."""
+    """One row per shard: far smaller to shuffle than a row per n-gram. Equal counts stand together, as they compress best so."""
     gram, used, n = (counts[name].to_numpy() for name in ("gram", "used_sum", "n_sum"))
-    order = np.lexsort((gram, gram % SHARDS))
+    order = np.lexsort((gram, n, used, gram % SHARDS))
     shards, starts = np.unique(gram[order] % SHARDS, return_index=True)
     bounds = np.append(starts, len(gram)).astype(np.int32)
     lists = [pa.ListArray.from_arrays(bounds, x[order]) for x in ((gram // SHARDS).astype(np.int32), used, n)]
