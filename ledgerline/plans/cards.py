@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.functions.dates import DEFAULT_AS_OF, in_current_year
 from ledgerline.functions.numbers import round_whole
@@ -202,6 +203,66 @@ SELECT card_no, txn_no, count(*) AS versions, count(DISTINCT amount) AS distinct
 FROM card_txns GROUP BY card_no, txn_no HAVING count(*) > 1
 """
 
+def card_month_restatement(card_txns: DataFrame) -> DataFrame:
+    """What late and corrected deliveries changed in each month's totals after it closed.
+
+    A transaction counts in the month of its latest delivery. The closed view of a month
+    knows only the deliveries that came before the next month began. A delivery is the
+    latest one at a month's close if the delivery after it came later than that, so
+    both views come from one pass over each transaction's deliveries.
+    """
+    month = F.trunc(F.to_date("txn_at"), "month")
+    closes = F.add_months("month", 1).cast("timestamp_ntz")
+    following = F.lead("ingested_at").over(Window.partitionBy("card_no", "txn_no").orderBy("ingested_at"))
+    deliveries = (
+        card_txns.select("card_no", "txn_no", "ingested_at", "amount", month.alias("month"), following.alias("following"))
+        .withColumn("current", F.col("following").isNull())
+        .withColumn("closed", (F.col("ingested_at") < closes) & (F.col("current") | (F.col("following") >= closes)))
+    )
+    txns = (
+        deliveries.where("closed OR current")
+        .groupBy("card_no", "txn_no", "month")
+        .agg(
+            F.max("closed").alias("in_closed"),
+            F.max("current").alias("in_current"),
+            F.max(F.when(F.col("closed"), F.col("amount"))).alias("before"),
+            F.max(F.when(F.col("current"), F.col("amount"))).alias("after"),
+        )
+    )
+    changed = ~F.col("before").eqNullSafe(F.col("after"))
+    out = txns.groupBy("month").agg(
+        F.count_if("in_closed").alias("closed_txns"),
+        F.coalesce(F.sum("before"), F.lit(0)).alias("closed_amount"),
+        F.count_if("in_current").alias("current_txns"),
+        F.coalesce(F.sum("after"), F.lit(0)).alias("current_amount"),
+        F.count_if(F.col("in_current") & ~F.col("in_closed")).alias("late_txns"),
+        F.count_if(F.col("in_current") & F.col("in_closed") & changed).alias("corrected_txns"),
+    )
+    return conform(
+        out,
+        "month date, closed_txns bigint, closed_amount decimal(28,2), current_txns bigint, "
+        "current_amount decimal(28,2), late_txns bigint, corrected_txns bigint",
+    )
+
+
+CARD_MONTH_RESTATEMENT_SQL = """
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', txn_at) AS DATE) AS month FROM card_txns),
+known AS (
+    SELECT m.month, t.card_no, t.txn_no, arg_max({'at': t.txn_at, 'amount': t.amount}, t.ingested_at) AS d
+    FROM months m JOIN card_txns t ON t.ingested_at < m.month + INTERVAL 1 MONTH GROUP BY ALL
+),
+closed AS (SELECT * FROM known WHERE date_trunc('month', d.at) = month),
+latest AS (
+    SELECT card_no, txn_no, arg_max({'at': txn_at, 'amount': amount}, ingested_at) AS d FROM card_txns GROUP BY ALL
+),
+present AS (SELECT CAST(date_trunc('month', d.at) AS DATE) AS month, * FROM latest)
+SELECT month, count(c.card_no) AS closed_txns, CAST(coalesce(sum(c.d.amount), 0) AS DECIMAL(28,2)) AS closed_amount,
+       count(p.card_no) AS current_txns, CAST(coalesce(sum(p.d.amount), 0) AS DECIMAL(28,2)) AS current_amount,
+       count(*) FILTER (c.card_no IS NULL) AS late_txns,
+       count(*) FILTER (c.card_no IS NOT NULL AND p.card_no IS NOT NULL AND c.d.amount IS DISTINCT FROM p.d.amount) AS corrected_txns
+FROM closed c FULL JOIN present p USING (month, card_no, txn_no) GROUP BY month
+"""
+
 # Relative standard deviation asked of the distinct-count sketch. The rows
 # must be within 5%; HyperLogLog++ at 1% keeps that with a wide margin, and
 # small groups are counted exactly by its sparse form.
@@ -441,6 +502,10 @@ def run_card_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
     return card_month_end_run(Tables(spark, base_dir), job_store(spark, "card_month_end_run"))
 
 
+def run_card_month_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return card_month_restatement(Tables(spark, base_dir).card_txns)
+
+
 def run_card_txn_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return card_txn_redeliveries(Tables(spark, base_dir).card_txns)
 

@@ -34,6 +34,23 @@ def test_redeliveries(spark, duck, sf_dir):
     assert_same(cards.run_card_txn_redeliveries(spark, sf_dir), duck, cards.CARD_TXN_REDELIVERIES_SQL)
 
 
+def test_month_restatement(spark, duck, sf_dir):
+    assert_same(cards.run_card_month_restatement(spark, sf_dir), duck, cards.CARD_MONTH_RESTATEMENT_SQL)
+
+
+def test_month_restatement_of_late_and_moved_transactions(spark):
+    """Rows made up for the test: one corrected after the close, one late, one moved to another month."""
+    rows = [
+        (1, 1, "2026-01-05", "2026-01-06", 10), (1, 1, "2026-01-05", "2026-02-01", 12),
+        (1, 2, "2026-01-31", "2026-02-01", None),
+        (1, 3, "2026-01-07", "2026-01-08", 5), (1, 3, "2026-02-07", "2026-02-08", 5), (1, 3, "2026-02-07", "2026-02-08", 5),
+    ]
+    txns = spark.createDataFrame(rows, "card_no long, txn_no long, txn_at string, ingested_at string, amount int")
+    txns = txns.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("txn_at", "ingested_at")})
+    got = [tuple(r)[1:] for r in cards.card_month_restatement(txns).orderBy("month").collect()]
+    assert got == [(2, 15, 2, 12, 1, 1), (1, 5, 1, 5, 0, 0)]
+
+
 def test_approx_active_cards_within_five_percent(spark, duck, sf_dir):
     got = {(r.month_start, r.type_code): (r.txn_rows, r.active_cards)
            for r in cards.run_approx_monthly_active_cards(spark, sf_dir).collect()}
