@@ -136,10 +136,9 @@ REWARD_TABLE = "loyalty_rewards"
 LOYALTY_REJECT_TABLE = "loyalty_rejects"
 
 
-def loan_loyalty_upsert(tables: Tables, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Upserts this batch's rewards into the reward table by person_id and
-    writes unmatched and ambiguous requests as rejects; returns the table."""
-    run_id = run_id or new_run_id()
+def write_loyalty(tables: Tables, store: TableStore, run_id: str) -> dict[str, str]:
+    """Writes the reward table with this batch's rewards upserted by person_id, and
+    unmatched and ambiguous requests as rejects; returns the versions to publish."""
     matches = loyalty_request_match(tables.service_requests, tables.people)
     rewards = loyalty_rewards(matches, tables.people, tables.loan_requests, tables.ref_codes)
     current = store.current_path(REWARD_TABLE)
@@ -151,8 +150,15 @@ def loan_loyalty_upsert(tables: Tables, store: TableStore, run_id: str | None =
     reward_path = store.write(upsert(target, rewards, ["person_id"]), REWARD_TABLE, run_id)
     rejects = matches.where(F.col("status") != "ok")
     reject_path = store.write(rejects, LOYALTY_REJECT_TABLE, run_id)
-    store.publish({REWARD_TABLE: reward_path, LOYALTY_REJECT_TABLE: reject_path}, run_id)
-    return conform(store.read_version(reward_path), LOYALTY_REWARD_COLUMNS)
+    return {REWARD_TABLE: reward_path, LOYALTY_REJECT_TABLE: reject_path}
+
+
+def loan_loyalty_upsert(tables: Tables, store: TableStore) -> DataFrame:
+    """Writes and publishes the loyalty tables; returns the reward table."""
+    run_id = new_run_id()
+    versions = write_loyalty(tables, store, run_id)
+    store.publish(versions, run_id)
+    return conform(store.read_version(versions[REWARD_TABLE]), LOYALTY_REWARD_COLUMNS)
 
 
 # ------------------------------------------------------------ instalments
@@ -459,10 +465,9 @@ DEFERRED_TABLE = "loan_instalments"
 DEFERRAL_REJECT_TABLE = "deferral_rejects"
 
 
-def apply_deferrals(tables: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+def write_deferrals(tables: Tables, store: TableStore, as_of: dt.date, run_id: str) -> dict[str, str]:
     """Validates the whole batch, then writes the next instalments and the
-    rejects as new versions and publishes both; returns the new instalments."""
-    run_id = run_id or new_run_id()
+    rejects as new versions; returns the versions to publish."""
     nxt = instalment_deferral(tables.service_requests, tables.loan_requests, tables.loan_instalments, as_of)
     rejects = instalment_deferral_rejects(tables.service_requests, tables.loan_requests, tables.loan_instalments, as_of)
     inst_path = store.write(nxt, DEFERRED_TABLE, run_id)
@@ -470,8 +475,15 @@ def apply_deferrals(tables: Tables, store: TableStore, as_of: dt.date = DEFAULT_
     if written.groupBy(*INSTALMENT_KEYS).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError("deferral produced repeated instalment keys; nothing published")
     reject_path = store.write(rejects, DEFERRAL_REJECT_TABLE, run_id)
-    store.publish({DEFERRED_TABLE: inst_path, DEFERRAL_REJECT_TABLE: reject_path}, run_id)
-    return conform(written, INSTALMENT_COLUMNS)
+    return {DEFERRED_TABLE: inst_path, DEFERRAL_REJECT_TABLE: reject_path}
+
+
+def apply_deferrals(tables: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Writes and publishes the deferral tables; returns the new instalments."""
+    run_id = new_run_id()
+    versions = write_deferrals(tables, store, as_of, run_id)
+    store.publish(versions, run_id)
+    return conform(store.read_version(versions[DEFERRED_TABLE]), INSTALMENT_COLUMNS)
 
 
 # ------------------------------------------------------------ in sequence
@@ -558,10 +570,12 @@ def deferral_requests_in_sequence(
 
 def loan_batch_run(tables: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Applies the loyalty and deferral requests of the batch, writing the
-    reward table, the next instalments and the rejects; returns outcome counts."""
+    reward table, the next instalments and the rejects; returns outcome counts.
+    All tables are published together, after every check has passed."""
     run_id = new_run_id()
-    loan_loyalty_upsert(tables, store, run_id)
-    apply_deferrals(tables, store, as_of, run_id)
+    versions = write_loyalty(tables, store, run_id)
+    versions |= write_deferrals(tables, store, as_of, run_id)
+    store.publish(versions, run_id)
     loyalty = loyalty_request_match(tables.service_requests, tables.people).select(
         F.lit("loyalty").alias("kind"),
         F.when(F.col("status") == "ok", "accepted").otherwise(F.col("status")).alias("status"),

@@ -120,6 +120,17 @@ def test_loan_batch_run(spark, sf_dir, scratch):
     assert ("deferral", "accepted") in got and ("loyalty", "accepted") in got
 
 
+def test_loan_batch_publishes_nothing_when_the_deferral_fails(spark, sf_dir, scratch, monkeypatch):
+    def fail(*_):
+        raise ValueError("made up for the test")
+
+    store = TableStore(spark, f"{scratch}/loan-batch-failed")
+    monkeypatch.setattr(loans, "instalment_deferral", fail)
+    with pytest.raises(ValueError, match="made up"):
+        loans.loan_batch_run(Tables(spark, sf_dir), store)
+    assert store.current_path(loans.REWARD_TABLE) is None
+
+
 def _brute_force_sequence(reqs, loan_rows, inst, as_of=dt.date(2026, 7, 1)):
     """Replays deferral requests one by one in plain Python."""
     import calendar
