@@ -7,10 +7,11 @@ Similar sets share most shingles and so at least one path with a known chance; o
 almost never do, even when they share a passage. Independent runs are repeated until the
 chance to miss a pair is below 1 - ``RECALL``.
 
-Texts with equal sets are one text from the start. Members of a bucket with similar
-one-bit sketches form families; within a family all sets are compared exactly, in tiles
-so that no task holds a large family. Only counts and one link per text leave a tile,
-never all pairs.
+Texts with equal sets are one text from the start. In every bucket the one-bit sketches
+of all members are compared with one another, and members with similar ones form
+families; within a family all sets are compared exactly. Large buckets and families are
+compared in tiles, so that no task holds one of them. Only counts and one link per text
+leave a tile, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -29,9 +30,9 @@ from ledgerline.llm.words import WordHasher, distinct_by_text, mix, shingles
 
 SIMILAR = 0.8
 RECALL = 0.99
-#: Buckets of up to so many texts compare all sketches with one another, larger ones with some of their texts.
+#: Buckets of up to so many texts compare their sketches in a join, larger ones in tiles of up to ``SKETCH_TILE``.
 SMALL_BUCKET = 32
-LEADERS = 4
+SKETCH_TILE = 8192
 #: Bits of 64 in which the sketches of one family may differ; similar sets differ in 6 on average, others in about 30.
 SKETCH_GAP = 18
 LEAST_TILE, MOST_TILE = 128, 4096
@@ -127,20 +128,62 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["content"], batch["family"], lists], ["content", "family", "shingles"])
 
 
+def _tile_pairs(rows: DataFrame, key: str, tiles: Column, *columns: str) -> GroupedData:
+    """Deals the texts of each ``key`` into ``tiles`` tiles, and groups them by pairs of
+    tiles: ``one`` tells whether a group is a single tile, to be compared with itself."""
+    tiled = rows.withColumn("tiles", F.ceil(tiles)).withColumn("tile", F.pmod(F.xxhash64("content"), F.col("tiles")))
+    paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    return paired.select(
+        key,
+        F.least("tile", "other").alias("low"),
+        F.greatest("tile", "other").alias("high"),
+        "tile",
+        (F.col("tile") == F.col("other")).alias("one"),
+        "content",
+        *columns,
+    ).groupBy(key, "low", "high")
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts in one bucket with similar sketches: all within a small bucket, in a
-    larger one each text with up to ``LEADERS`` of them."""
+    """Links ``a``, ``b`` that connect all texts of one bucket with similar sketches: each
+    such pair of a small bucket, and one link per text from each pair of tiles of a larger one."""
     members = texts.select("content", "sketch", F.explode(F.array_distinct("paths")).alias("path"))
     buckets = members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(buckets, "path"), "buckets")
-    a = members.select("path", "n", F.col("content").alias("a"), F.col("sketch").alias("a_sketch"))
-    leaders = members.where(F.col("n") > SMALL_BUCKET).groupBy("path", F.pmod("content", F.lit(LEADERS)).alias("turn")).agg(
-        F.min(F.struct(F.col("content").alias("b"), F.col("sketch").alias("b_sketch"))).alias("leader")
-    )
-    small = members.where(F.col("n") <= SMALL_BUCKET).select("path", F.col("content").alias("b"), F.col("sketch").alias("b_sketch"))
-    pairs = a.join(small, "path").where("a > b").select("a", "b", "a_sketch", "b_sketch")
-    pairs = pairs.union(a.join(leaders.select("path", "leader.*"), "path").where("a <> b").select("a", "b", "a_sketch", "b_sketch"))
-    return pairs.where(F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= SKETCH_GAP).select("a", "b").distinct()
+    small = members.where(F.col("n") <= SMALL_BUCKET)
+    a, b = (small.select("path", F.col("content").alias(x), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+    close = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= SKETCH_GAP
+    pairs = a.join(b, "path").where("a > b").where(close).select("a", "b")
+    large = _tile_pairs(members.where(F.col("n") > SMALL_BUCKET), "path", F.col("n") / SKETCH_TILE, "sketch")
+    return pairs.union(large.applyInArrow(_alike, "a long, b long")).distinct()
+
+
+def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the least place that each place is connected with, after links from ``a`` to ``b``."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        if (low == high).all():
+            return root
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+
+
+def _alike(table: pa.Table) -> pa.Table:
+    """For the texts of one pair of tiles, the least text that similar sketches connect each with."""
+    tile, content = table["tile"].to_numpy(), table["content"].to_numpy()
+    sketch = table["sketch"].to_numpy().view(np.uint64)
+    first = tile == tile.min()
+    rows = np.flatnonzero(first)
+    columns = rows if table["one"][0].as_py() else np.flatnonzero(~first)
+    root = np.arange(len(content))
+    for at in range(0, len(rows), 256):
+        part = rows[at : at + 256]
+        close = np.bitwise_count(sketch[part][:, None] ^ sketch[columns]) <= SKETCH_GAP
+        a, b = np.nonzero(close & (root[part][:, None] != root[columns]))
+        root = _connect(root, part[a], columns[b])
+    found = root != np.arange(len(root))
+    return pa.table({"a": content[found], "b": content[root[found]]})
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -189,16 +232,8 @@ def _compare(table: pa.Table) -> pa.Table:
     n[rows] = links.sum(1)
     if not one:
         n[columns] = links.sum(0)
-    root = np.arange(len(sets))
     a, b = np.nonzero(links)
-    a, b = rows[a], columns[b]
-    while True:
-        before = root.copy()
-        np.minimum.at(root, a, root[b])
-        np.minimum.at(root, b, root[a])
-        root = root[root]
-        if (root == before).all():
-            break
+    root = _connect(np.arange(len(sets)), rows[a], columns[b])
     found = n > 0
     return pa.table({"a": content[found], "b": content[root[found]], "n": n[found]}, schema=_LINKS)
 
@@ -210,19 +245,8 @@ def _links(sets: DataFrame, families: DataFrame) -> DataFrame:
     """``a``, ``b`` and ``n`` of :func:`_compare` for all pairs of tiles of all families."""
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     tile_size = F.greatest(F.lit(LEAST_TILE), F.least(F.lit(MOST_TILE), F.col("size") / 24))
-    sizes = sizes.withColumn("tiles", F.ceil(F.col("size") / tile_size))
-    tiled = sets.join(sizes, "family").withColumn("tile", F.pmod(F.xxhash64("content"), F.col("tiles")))
-    paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    paired = paired.select(
-        "family",
-        F.least("tile", "other").alias("low"),
-        F.greatest("tile", "other").alias("high"),
-        "tile",
-        (F.col("tile") == F.col("other")).alias("one"),
-        "content",
-        "shingles",
-    )
-    return paired.groupBy("family", "low", "high").applyInArrow(_compare, "a long, b long, n long")
+    paired = _tile_pairs(sets.join(sizes, "family"), "family", F.col("size") / tile_size, "shingles")
+    return paired.applyInArrow(_compare, "a long, b long, n long")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

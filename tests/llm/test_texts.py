@@ -84,6 +84,20 @@ def test_similar_texts_match_brute_force(spark):
     assert kept.count() == len(set(least.values())) + len(ODD) - 1
 
 
+def test_near_copies_meet_in_large_buckets(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = []
+    for content in range(300):  # each even text has one near copy, and all share one bucket
+        sketch = rng.getrandbits(64) - 2**63 if content % 2 == 0 else sketch ^ 0b1011
+        texts.append((content, sketch, [1]))
+    frame = spark.createDataFrame(texts, "content long, sketch long, paths array<long>")
+    for tile in (jaccard_join.SKETCH_TILE, 50):
+        monkeypatch.setattr(jaccard_join, "SKETCH_TILE", tile)
+        family = {r["node"]: r["root"] for r in jaccard_join.components(jaccard_join._candidates(frame)).collect()}
+        assert all(i in family and family[i] == family.get(i + 1) for i in range(0, 300, 2))
+        assert len(set(family.values())) > 100
+
+
 def test_tiles_compare_all_pairs():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 40, 30)) for _ in range(50)]
