@@ -37,10 +37,21 @@ SENTENCES = {
     "CCBYNCref": "Licensed under CC BY-NC 4.0.",
     "CCBYNDref": "Licensed under CC BY-ND 4.0.",
     "CC0ref": "Licensed under CC0 1.0.",
+    "Reserved": "All rights reserved.",
 }
 
 #: Rules in order: sentence identifiers that follow one another, and the licence they make.
+#: The notice that all rights are reserved is a licence of its own, except right before the
+#: text of another one: there it ends the copyright line that belongs to that text.
 RULES = (
+    (("Reserved", "MITgrant", "MITnotice"), "MIT"),
+    (("Reserved", "BSDgrant", "BSDsource", "BSDbinary", "BSDnames"), "BSD-3-Clause"),
+    (("Reserved", "BSDgrant", "BSDsource", "BSDbinary"), "BSD-2-Clause"),
+    (("Reserved", "ApacheHead", "ApacheCopy"), "Apache-2.0"),
+    (("Reserved", "ApacheHead"), "Apache-2.0"),
+    (("Reserved", "ISCgrant"), "ISC"),
+    (("Reserved", "GPLfree"), "GPL-3.0-or-later"),
+    (("Reserved", "GPL2free"), "GPL-2.0-or-later"),
     (("MITgrant", "MITnotice"), "MIT"),
     (("BSDgrant", "BSDsource", "BSDbinary", "BSDnames"), "BSD-3-Clause"),
     (("BSDgrant", "BSDsource", "BSDbinary"), "BSD-2-Clause"),
@@ -60,10 +71,9 @@ RULES = (
     (("CCBYNCref",), "CC-BY-NC-4.0"),
     (("CCBYNDref",), "CC-BY-ND-4.0"),
     (("CC0ref",), "CC0-1.0"),
+    (("Reserved",), "LicenseRef-All-Rights-Reserved"),
 )
 
-#: Every known sentence has one of these; a text without any needs no closer look.
-CUE = r"(?i)licen[sc]e|permission|redistribution"
 #: White space and comment marks after the end of a sentence, or an empty line.
 SENTENCE_END = r"(?<=[.!?:])[\s*#/>-]+|\n[\s*#/>-]*\n"
 
@@ -72,6 +82,10 @@ def normalised(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+#: The first words of every known sentence; a text without any of them needs no closer look.
+CUE = "(?i)" + "|".join(sorted({"[^a-z0-9]+".join(normalised(s).split()[:3]) for s in SENTENCES.values()}))
+
+
 def _known(text: Column, end: str) -> Column:
     """Identifiers of the known sentences of ``text``, in order."""
     known = F.create_map(*(F.lit(x) for name, s in SENTENCES.items() for x in (normalised(s), name)))

@@ -180,6 +180,14 @@ def test_licences(spark):
     assert (rows[1], rows[2], rows[3], rows[4], rows[900]) == (["MIT"], ["MIT"], ["Apache-2.0", "CC-BY-NC-4.0"], [], [])
 
 
+def test_reserved_rights(spark):
+    bsd = " ".join(licenses.SENTENCES[x] for x in ("BSDgrant", "BSDsource", "BSDbinary"))
+    texts = [(1, "words\nAll rights reserved.\nmore"), (2, f"Copyright 2020 A. Person. All rights reserved.\n\n{bsd}"), (3, "Licensed under CC0 1.0.\nAll Rights Reserved")]
+    rows = {r["doc_id"]: r["licences"] for r in licenses.find_licences(documents(spark, texts)).collect()}
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert rows == {1: [reserved], 2: ["BSD-2-Clause"], 3: ["CC0-1.0", reserved]}
+
+
 def test_languages_held_out_and_mixed(spark, sf_dir):
     rows = language.run_label_languages(spark, sf_dir).where("held_out")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
