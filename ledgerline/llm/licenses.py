@@ -1,7 +1,8 @@
 """Recognises licences in texts by their sentences.
 
 Sentences are normalised to lower-case words and numbers and looked up among known
-licence sentences. The identifiers found, in the order of the text, are matched
+licence sentences. Those that name an owner, or have a stop inside, are looked for in the
+whole text before it is cut into sentences. The identifiers found, in the order of the text, are matched
 against rules from the most to the least specific; a rule takes the identifiers it
 matches, so the sentences of a full licence are not reported again as references.
 """
@@ -13,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known sentences by identifier.
+#: Known sentences by identifier; ``<name>`` stands for any words, such as the name of the owner.
 SENTENCES = {
     "MITgrant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
     "MITnotice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -23,7 +24,7 @@ SENTENCES = {
     "BSDgrant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "BSDsource": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "BSDbinary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "BSDnames": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "BSDnames": "Neither the <name> may be used to endorse or promote products derived from this software without specific prior written permission.",
     "ApacheRef": "Licensed under the Apache License, Version 2.0.",
     "ApacheHead": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     "ApacheCopy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -79,11 +80,25 @@ SENTENCE_END = r"(?<=[.!?:])[\s*#/>-]+|\n[\s*#/>-]*\n"
 
 
 def normalised(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(r"[^a-z0-9]+", " ", sentence.lower().replace("<name>", " ")).strip()
+
+
+def _words(part: str) -> str:
+    """A pattern for the words of ``part``, whatever stands between them."""
+    return "[^a-z0-9]+".join(normalised(part).split())
+
+
+def _anywhere(sentence: str) -> str:
+    """A pattern that finds a sentence in a text that has not been cut."""
+    first, *rest = (_words(part) for part in sentence.split("<name>"))
+    name = rf"[^a-z0-9](?:(?!\b{first}\b)[\s\S])+?[^a-z0-9]"
+    return rf"(?i)\b{name.join((first, *rest))}\b"
 
 
 #: The first words of every known sentence; a text without any of them needs no closer look.
-CUE = "(?i)" + "|".join(sorted({"[^a-z0-9]+".join(normalised(s).split()[:3]) for s in SENTENCES.values()}))
+CUE = "(?i)" + "|".join(sorted({_words(" ".join(s.split("<name>")[0].split()[:3])) for s in SENTENCES.values()}))
+#: Sentences that a text is searched for before it is cut.
+UNCUT = [s for s in SENTENCES.values() if "<name>" in s or len(re.split(SENTENCE_END, s)) > 1]
 
 
 def _known(text: Column, end: str) -> Column:
@@ -96,6 +111,8 @@ def _known(text: Column, end: str) -> Column:
 def known_sentences(text: Column) -> Column:
     """As sentences may run over lines, or stand on lines whose neighbours have no full
     stop, the text is cut in both ways; the one with more known sentences counts."""
+    for sentence in UNCUT:
+        text = F.regexp_replace(text, _anywhere(sentence), f"\n\n{normalised(sentence)}\n\n")
     running, lined = _known(text, SENTENCE_END), _known(text, SENTENCE_END + r"|\s*\n\s*")
     return F.when(F.size(lined) > F.size(running), lined).otherwise(running)
 

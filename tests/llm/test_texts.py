@@ -180,6 +180,24 @@ def test_licences(spark):
     assert (rows[1], rows[2], rows[3], rows[4], rows[900]) == (["MIT"], ["MIT"], ["Apache-2.0", "CC-BY-NC-4.0"], [], [])
 
 
+def test_every_known_sentence_is_found_by_itself(spark):
+    names = list(licenses.SENTENCES)
+    texts = [(i, f"some words\n{licenses.SENTENCES[name]}\nmore") for i, name in enumerate(names)]
+    rows = {r["doc_id"]: r["sentences"] for r in licenses.find_licences(documents(spark, texts)).collect()}
+    assert rows == {i: [name] for i, name in enumerate(names)}
+
+
+def test_bsd_with_the_names_of_owners(spark):
+    owners = ["name of Google Inc. nor the names of its contributors", "name of the copyright holder nor the names of its\n * contributors"]
+    owners += ["names of A. B. Person, Example Ltd. nor the names of their contributors", "name of the University"]
+    start = "\n * ".join(licenses.SENTENCES[x] for x in ("BSDgrant", "BSDsource", "BSDbinary"))
+    end = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = [(i, f"{start}\n * Neither the {owner} {end}\n") for i, owner in enumerate(owners)]
+    texts += [(10, start), (11, "Neither the " + "long text. " * 200_000 + start)]
+    rows = {r["doc_id"]: r["licences"] for r in licenses.find_licences(documents(spark, texts)).collect()}
+    assert rows == {i: ["BSD-3-Clause"] for i in range(len(owners))} | {10: ["BSD-2-Clause"], 11: ["BSD-2-Clause"]}
+
+
 def test_reserved_rights(spark):
     bsd = " ".join(licenses.SENTENCES[x] for x in ("BSDgrant", "BSDsource", "BSDbinary"))
     texts = [(1, "words\nAll rights reserved.\nmore"), (2, f"Copyright 2020 A. Person. All rights reserved.\n\n{bsd}"), (3, "Licensed under CC0 1.0.\nAll Rights Reserved")]
