@@ -5,7 +5,9 @@ the marked ones, so a replaced word under a gap does not hide a match. The
 documents' hashes are joined with the benchmark's; each hit places a document on
 an item, and the words around it are compared one by one. A stretch counts as a
 leak when it scores ``MIN_SCORE``: 1 for each equal word, ``-MISMATCH`` for each
-other.
+other. Items too short for that score count when they are there as a whole, from
+``MIN_SCORE`` words on also with one word replaced; those shorter than every mask are
+found by a hash of all their words.
 
 A filter of fixed size made from all benchmark hashes lets the scan of the
 documents pass on only stretches that can match, so the joins see few rows. It
@@ -45,6 +47,11 @@ def seed_hashes(words: np.ndarray, mask: str, number: int) -> np.ndarray:
     return mix(out)
 
 
+def whole_mask(n_words: int) -> tuple[int, str]:
+    """Number and mask of the hash of all words of an item that is shorter than every mask."""
+    return len(MASKS) + n_words, "1" * n_words
+
+
 def _in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Places of the hashes whose two bits are set."""
     slots = hashes & np.uint64(FILTER_BITS - 1)
@@ -59,7 +66,8 @@ def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         words, bounds = hasher.words(batch["text"])
         for i, item in enumerate(batch["item_id"]):
             own = words[bounds[i] : bounds[i + 1]]
-            hashes = [seed_hashes(own, mask, k) for k, mask in enumerate(MASKS)]
+            whole = len(own) if len(own) < min(map(len, MASKS)) else 0
+            hashes = [seed_hashes(own, mask, k) for k, mask in ([whole_mask(whole)] if whole else enumerate(MASKS))]
             places = np.concatenate([np.arange(len(x), dtype=np.int32) for x in hashes])
             n = len(places)
             yield pa.RecordBatch.from_pydict(
@@ -67,6 +75,7 @@ def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     "item_id": pa.array([item.as_py()] * n, pa.int64()),
                     "seed": np.concatenate(hashes).view(np.int64),
                     "item_at": places,
+                    "whole": np.full(n, whole, np.int32),
                 }
             )
 
@@ -93,15 +102,17 @@ def benchmark_filter(seeds: DataFrame) -> np.ndarray:
     return bits
 
 
-def _stretches(shared_filter):
-    """Cuts out of each document the stretches that hold hashes of the benchmark."""
+def _stretches(shared_filter, whole: list[int]):
+    """Cuts out of each document the stretches that hold hashes of the benchmark, which
+    has items of ``whole`` words that are hashed as a whole."""
+    masks = [*enumerate(MASKS), *map(whole_mask, whole)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, bits = WordHasher(), shared_filter.value
         for batch in batches:
             words, bounds = hasher.words(batch["text"])
             places, seeds = [], []
-            for k, mask in enumerate(MASKS):
+            for k, mask in masks:
                 hashes = seed_hashes(words, mask, k)
                 found = _in_filter(bits, hashes)
                 text = np.searchsorted(bounds, found, side="right") - 1
@@ -153,12 +164,24 @@ def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int,
     return int(total[end] - total[begin]), low + begin, end - begin, int(same[begin:end].sum())
 
 
+def short_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
+    """Place, length and number of equal words of an item too short to score
+    ``MIN_SCORE`` with a word replaced, if ``words`` have it as a whole at ``shift``."""
+    n = len(item)
+    if n >= MIN_SCORE + MISMATCH + 1 or shift < 0 or shift + n > len(words):
+        return None
+    same = int((words[shift : shift + n] == item).sum())
+    return (shift, n, same) if same >= n - (n >= MIN_SCORE) else None
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = {"doc_id": [], "item_id": [], "doc_word": [], "n_words": [], "n_same": []}
         for r in batch.to_pylist():
-            score, at, length, same = best_overlap(np.array(r["words"]), np.array(r["item_words"]), r["shift"])
-            if score >= MIN_SCORE:
+            laid = np.array(r["words"]), np.array(r["item_words"]), r["shift"]
+            score, *best = best_overlap(*laid)
+            if found := best if score >= MIN_SCORE else short_overlap(*laid):
+                at, length, same = found
                 for name, value in zip(rows, (r["doc_id"], r["item_id"], r["start"] + at, length, same)):
                     rows[name].append(value)
         yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in rows.items()})
@@ -171,15 +194,16 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     from 0), ``n_words`` and ``n_same`` (its words, and those equal to the item's).
 
     Null and empty texts share nothing. Items shorter than ``MIN_SCORE`` words are
-    never found. Repeated rows give one result; of several passages from one item
+    found only when copied whole, so an item of one word is found wherever that word is. Repeated rows give one result; of several passages from one item
     the one with most equal words is given, then the first. A null id stays null.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
-    seeds = stored(items.mapInArrow(_benchmark_seeds, "item_id long, seed long, item_at int"), "benchmark-seeds")
+    seeds = stored(items.mapInArrow(_benchmark_seeds, "item_id long, seed long, item_at int, whole int"), "benchmark-seeds")
     shared_filter = spark.sparkContext.broadcast(benchmark_filter(seeds))
+    whole = [r["whole"] for r in seeds.where("whole > 0").select("whole").distinct().collect()]
     stretches = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(
-        _stretches(shared_filter),
+        _stretches(shared_filter, whole),
         "doc_id long, start long, words array<long>, seeds array<struct<seed: long, at: int>>",
     )
     stretches = stored(stretches.withColumn("stretch", F.xxhash64("doc_id", "start", "words")), "benchmark-stretches")

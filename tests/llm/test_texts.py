@@ -58,6 +58,23 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontaminate.benchmark_overlaps(documents(spark, []), benchmark).count() == 0
 
 
+def test_short_items_are_found(spark):
+    rng = random.Random(7)
+    sizes = (2, 5, 7, 8, 9, 10, 12, 13)
+    items = {n: [f"q{n}x{i}" for i in range(n)] for n in sizes}
+    texts, expected = [], set()
+    for n, item in items.items():
+        for replaced in (None, *range(n)):
+            own = [w if i != replaced else "other" for i, w in enumerate(item)]
+            texts.append((len(texts), f"{prose(rng, 30)} {' '.join(own)} {prose(rng, 30)}"))
+            if replaced is None or n >= 10:
+                expected.add((len(texts) - 1, n, n - (replaced is not None)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    rows = decontaminate.benchmark_overlaps(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {x[:2] for x in expected}
+    assert {(r["doc_id"], r["item_id"], r["n_same"]) for r in rows if r["item_id"] < 11} == {x for x in expected if x[1] < 11}
+
+
 def test_similar_texts_match_brute_force(spark):
     rng = random.Random(2)
     texts = []
