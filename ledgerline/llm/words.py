@@ -49,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash radix and of its inverse modulo 2**64."""
     both = []
     for base in (_RADIX, pow(_RADIX, -1, 1 << 64)):
@@ -93,7 +93,7 @@ class WordHasher:
 
     def _piece(self, data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(self._up) < len(data):
-            self._up, self._down = _powers(max(len(data), PIECE + 4096))
+            self._up, self._down = powers(max(len(data), PIECE + 4096))
         word = WORD_BYTE[data]
         begins = word.copy()
         begins[1:] &= ~word[:-1]
