@@ -17,10 +17,13 @@ table of counts ever meets one task.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,8 @@ WORDS, WINDOWS = 2 << 20, 1 << 17
 ALIGNED = "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
+#: Where byte-level vocabularies cut a text before they join bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Neither tokenizer joins what lies on both sides of a single space after a word.
 _SPACE = re.compile(r" (?<=[^ ▁] )(?=\S)")
 
@@ -46,29 +51,41 @@ class Vocabulary:
 
     def __init__(self, tokens: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
         self.tokens, self.encode = tokens, encode
-        self.length = np.array([len(t) for t in tokens], np.int64)
+        self.sizes = [len(t) for t in tokens]
+        self.names = [str(i) for i in range(len(tokens))]
+        self.length = np.array(self.sizes, np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
     def learn(self, words: list[str]) -> Iterator[bytes | None]:
         """The ids of a space and each word, or None where they do not spell them."""
-        for word, ids in zip(words, self.encode(words)):
-            spelled = b"".join(map(self.tokens.__getitem__, ids)) == b" " + word.encode()
-            yield np.array(ids, np.int32).tobytes() if spelled else None
+        coded = self.encode(words)
+        spell = lambda ids: b"".join(map(self.tokens.__getitem__, ids))
+        same = not words or spell(chain.from_iterable(coded)) == (" " + " ".join(words)).encode()
+        for word, ids in zip(words, coded):
+            yield array("i", ids).tobytes() if same or spell(ids) == b" " + word.encode() else None
 
 
 def byte_level(tokenizer: str) -> Vocabulary:
-    """A byte-level vocabulary, from the text of its JSON file."""
-    from tokenizers import Tokenizer
+    """A byte-level vocabulary, from the text of its JSON file.
 
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
+    Its ids must follow the order of its merges, so that ids alone say which pair of
+    neighbours joins first. Special tokens within a text are ordinary text.
+    """
+    from tiktoken import Encoding
+
+    model = json.loads(tokenizer)["model"]
     # such vocabularies write printable bytes as themselves and all others from U+0100 on
     printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printed]
     byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
-    written = [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
-    tokens = [bytes(byte[c] for c in t) if set(t) <= byte.keys() else t.encode() for t in written]
-    return Vocabulary(tokens, lambda words: [x.ids for x in model.encode_batch_fast([" " + w for w in words], add_special_tokens=False)])
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of this vocabulary do not follow the order of its merges")
+    own = {*range(256), *merged}
+    ranks = {bytes(byte[c] for c in t): i for t, i in model["vocab"].items() if i in own}
+    encode = Encoding("", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    tokens = {i: t for t, i in ranks.items()}
+    return Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)], lambda words: [encode(" " + w) for w in words])
 
 
 def sentence_pieces(model: bytes) -> Vocabulary:
@@ -130,20 +147,27 @@ class Aligner:
         return [[0, *((x[both[e] == 2] + 1) * 4).tolist(), len(ids) * 4] for x, e, ids in zip(before, ends, (a, b))]
 
     def _window(self, a: bytes, b: bytes) -> tuple[int, str, bytes]:
-        a, b = np.frombuffer(a, np.int32).tolist(), np.frombuffer(b, np.int32).tolist()
+        """Number of groups, the groups, and the links of two sequences of ids."""
+        size_a, size_b, name_a, name_b = self.a.sizes, self.b.sizes, self.a.names, self.b.names
+        rest_a, rest_b = iter(array("i", a)), iter(array("i", b))
         groups, links = [], []
-        i = j = first_a = first_b = 0
-        ahead = self.a.length[a[0]] - self.b.length[b[0]]  # bytes that side a has spelled more than b
-        while True:
-            links.append(a[i] << 32 | b[j])
-            move_a, move_b = ahead <= 0, ahead >= 0
-            i, j = i + move_a, j + move_b
-            if move_a and move_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                if i == len(a):
-                    return len(groups), ";".join(groups), np.array(links, np.int64).tobytes()
-                first_a, first_b = i, j
-            ahead += (self.a.length[a[i]] if move_a else 0) - (self.b.length[b[j]] if move_b else 0)
+        for x in rest_a:
+            y = next(rest_b)
+            links.append(x << 32 | y)
+            own_a, own_b = name_a[x], name_b[y]
+            ahead = size_a[x] - size_b[y]  # bytes that side a has spelled more than b
+            while ahead:
+                if ahead < 0:
+                    x = next(rest_a)
+                    own_a += "," + name_a[x]
+                    ahead += size_a[x]
+                else:
+                    y = next(rest_b)
+                    own_b += "," + name_b[y]
+                    ahead -= size_b[y]
+                links.append(x << 32 | y)
+            groups.append(own_a + "|" + own_b)
+        return len(groups), ";".join(groups), array("q", links).tobytes()
 
 
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -164,7 +188,6 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
         files = f.read(), g.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = Aligner(byte_level(files[0]), sentence_pieces(files[1]))
         chunk, size = TaskContext.get().partitionId() << 32, 0
         rows = []
