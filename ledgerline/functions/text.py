@@ -77,3 +77,10 @@ def char_from_end(c: str | Column, k: int) -> Column:
 def rut_text(run: str | Column = "run", dv: str | Column = "dv") -> Column:
     """National id as ``run-dv``, a null part counting as empty."""
     return join_text(col_(run).cast("string"), "-", col_(dv))
+
+
+def national_id_key(c: str | Column) -> Column:
+    """One form for all spellings of a national id: its digits and check letter K in
+    upper case, without dots, dashes, spaces and leading zeros."""
+    kept = F.regexp_replace(F.translate(col_(c), "k", "K"), "[^0-9K]", "")
+    return F.regexp_replace(kept, "^0+", "")

@@ -8,11 +8,9 @@ written to a new location and published.
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -293,11 +291,11 @@ def _type_reason(credit_type: Column, n: Column) -> Column:
     return reason
 
 
-def deferral_requests(service_requests: DataFrame, loan_requests: DataFrame, as_of: dt.date) -> DataFrame:
+def checked_requests(requests: DataFrame, loan_requests: DataFrame, as_of: dt.date) -> DataFrame:
     """Deferral requests with their loan's owner and type, the static part of
     the validation, the rate, and whether the owner borrowed more than once
     last year (which waives the last instalment)."""
-    requests = service_requests.where(F.col("kind") == "deferral").select(
+    requests = requests.select(
         "request_id", "received_at", "person_id", "loan_no", F.col("n_instalments").alias("n")
     )
     loans = loan_requests.select(
@@ -332,7 +330,7 @@ def deferral_outcomes(
     service_requests: DataFrame, loan_requests: DataFrame, loan_instalments: DataFrame, as_of: dt.date
 ) -> DataFrame:
     """Every deferral request with ``reason`` (null when accepted)."""
-    reqs = deferral_requests(service_requests, loan_requests, as_of)
+    reqs = checked_requests(service_requests.where(F.col("kind") == "deferral"), loan_requests, as_of)
     per_loan = reqs.where(F.col("loan_no").isNotNull()).groupBy(F.col("loan_no").alias("__dup_loan")).agg(
         F.count(F.lit(1)).alias("__requests")
     )
@@ -489,39 +487,74 @@ def apply_deferrals(tables: Tables, store: TableStore, as_of: dt.date = DEFAULT_
 # ------------------------------------------------------------ in sequence
 
 
-def _add_months_keep_end(d: dt.date, n: int) -> dt.date:
-    month = d.month - 1 + n
-    year, month = d.year + month // 12, month % 12 + 1
-    last = calendar.monthrange(year, month)[1]
-    if d.day == calendar.monthrange(d.year, d.month)[1]:
-        return dt.date(year, month, last)
-    return dt.date(year, month, min(d.day, last))
-
-
-_Q5 = Decimal("0.00001")
-
-
-def _apply_loan_requests(instalments: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-    """Applies one loan's requests in arrival order to its instalments."""
-    rows = {int(r.instalment_no): r._asdict() for r in instalments.itertuples(index=False)}
-    for req in requests.sort_values(["received_at", "request_id"]).itertuples(index=False):
-        if isinstance(req.static_reason, str) or not rows:
-            continue
-        last_no = max(rows)
-        last_due = max(r["due_date"] for r in rows.values())
-        last = rows[last_no]
-        if bool(req.waive):
-            last.update(paid_date=last["due_date"], paid_amount=last["value"], balance=Decimal(0), pay_method=WAIVER_PAY_METHOD)
-        grown = (Decimal(last["value"]) * (1 + Decimal(req.rate))).quantize(_Q5, rounding=ROUND_HALF_UP)
-        for i in range(1, int(req.n) + 1):
-            rows[last_no + i] = dict(
-                loan_no=last["loan_no"], instalment_no=last_no + i, due_date=_add_months_keep_end(last_due, i),
-                value=grown, paid_date=None, paid_amount=None, balance=grown, pay_method=None,
-            )
-    out = pd.DataFrame(list(rows.values()), columns=list(instalments.columns))
-    for c in ("loan_no", "instalment_no", "pay_method"):
-        out[c] = out[c].astype("Int64")
-    return out
+SEQUENCE_COLUMNS = INSTALMENT_COLUMNS + ", added_by bigint, waived_by bigint"
+# An accepted request and what it found: the loan's last number and latest due date,
+# and the value of the instalments that it adds.
+_STEP = "struct<request_id:bigint,n:bigint,waive:boolean,last_no:bigint,last_due:date,value:decimal(18,5)>"
+_STATE = f"struct<last_no:bigint,last_due:date,value:decimal(18,5),steps:array<{_STEP}>>"
+
+
+def sequence_outcomes(requests: DataFrame, loan_requests: DataFrame, loan_instalments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every deferral request with ``reason`` (null when accepted), where several
+    requests may name one loan. No request can make another one valid or invalid."""
+    has_instalments = loan_instalments.select("loan_no").distinct().withColumn("__found", F.lit(True))
+    rows = checked_requests(requests, loan_requests, as_of).join(has_instalments, "loan_no", "left")
+    missing = F.when(F.col("__found").isNull(), F.lit("no_instalments"))
+    return rows.withColumn("reason", F.coalesce("static_reason", missing)).drop("__found")
+
+
+def _apply_request(state: Column, request: Column) -> Column:
+    """What a loan's instalments end with after one more request."""
+    value = F.round(state["value"] * (F.lit(1) + request["rate"]), 5)
+    found = F.struct(request["request_id"], request["n"], request["waive"], state["last_no"], state["last_due"], value)
+    return F.struct(
+        state["last_no"] + request["n"],
+        add_months_keep_end(state["last_due"], request["n"].cast("int")),
+        value,
+        F.concat(state["steps"], F.array(found.cast(_STEP))),
+    ).cast(_STATE)
+
+
+def instalments_in_sequence(
+    requests: DataFrame, loan_requests: DataFrame, loan_instalments: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The instalments after all deferral requests, applied in order of arrival, each to
+    what the earlier ones left; with the request that added and the one that waived each.
+
+    A request needs only the last number, the latest due date and the last value of its
+    loan, so one loan's requests are folded over these three, and the instalments
+    themselves are joined once. Requests on different loans never interact.
+    """
+    current = distinct_instalments(loan_instalments)
+    accepted = sequence_outcomes(requests, loan_requests, current, as_of).where(F.col("reason").isNull())
+    arrived = F.struct("received_at", "request_id", F.col("n"), "rate", "waive")
+    per_loan = accepted.groupBy("loan_no").agg(F.array_sort(F.collect_list(arrived)).alias("requests"))
+    start = F.struct("last_no", "last_due", "last_value", F.array()).cast(_STATE)
+    folded = per_loan.join(last_instalment_per_loan(current), "loan_no").select(
+        "loan_no", "last_no", F.aggregate("requests", start, _apply_request)["steps"].alias("steps")
+    )
+    first = F.col("steps")[0]
+    waived = folded.select(
+        "loan_no", F.col("last_no").alias("instalment_no"), F.when(first["waive"], first["request_id"]).alias("waived_by")
+    )
+    kept = current.join(waived, INSTALMENT_KEYS, "left").withColumn("added_by", F.lit(None).cast("bigint"))
+
+    with_next = F.transform("steps", lambda step, i: F.struct(step.alias("step"), F.get("steps", i + 1).alias("next")))
+    steps = folded.select("loan_no", F.explode(with_next).alias("s")).select("loan_no", "s.step.*", "s.next")
+    steps = steps.withColumn("i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))))
+    added = steps.select(
+        "loan_no",
+        (F.col("last_no") + F.col("i")).alias("instalment_no"),
+        add_months_keep_end("last_due", F.col("i").cast("int")).alias("due_date"),
+        "value",
+        F.col("value").alias("balance"),
+        F.col("request_id").alias("added_by"),
+        F.when((F.col("i") == F.col("n")) & F.col("next.waive"), F.col("next.request_id")).alias("waived_by"),
+    )
+    rows = kept.unionByName(added, allowMissingColumns=True)
+    is_waived = F.col("waived_by").isNotNull()
+    paid = {"paid_date": F.col("due_date"), "paid_amount": F.col("value"), "balance": F.lit(0), "pay_method": F.lit(WAIVER_PAY_METHOD)}
+    return conform(rows.withColumns({c: F.when(is_waived, v).otherwise(F.col(c)) for c, v in paid.items()}), SEQUENCE_COLUMNS)
 
 
 def deferral_requests_in_sequence(
@@ -530,39 +563,9 @@ def deferral_requests_in_sequence(
     loan_instalments: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Applies deferral requests one at a time in arrival order; each sees the
-    instalments left by earlier accepted requests of the same loan.
-
-    Requests on different loans never interact, so loans are independent.
-    A loan with a single request is applied set-based, exactly as in
-    :func:`instalment_deferral`. Only loans with several requests need the
-    ordered per-loan step; each such group is one loan's instalments and its
-    requests, and all other instalments pass through untouched.
-    """
-    current = distinct_instalments(loan_instalments)
-    reqs = deferral_requests(service_requests, loan_requests, as_of).where(F.col("loan_no").isNotNull())
-    per_loan = reqs.groupBy("loan_no").agg(F.count(F.lit(1)).alias("__requests"))
-    reqs = reqs.join(per_loan, "loan_no")
-    single = reqs.where(F.col("__requests") == 1)
-    several = reqs.where(F.col("__requests") > 1)
-    several_loans = several.select("loan_no").distinct()
-
-    # Loans with one request: static checks, then the instalment check.
-    has_instalments = current.select(F.col("loan_no")).distinct()
-    single_ok = single.where(F.col("static_reason").isNull()).join(has_instalments, "loan_no", "left_semi")
-    rest = current.join(several_loans, "loan_no", "left_anti")
-    simple = apply_accepted(rest, single_ok)
-
-    touched = current.join(several_loans, "loan_no", "left_semi")
-    req_cols = several.select(
-        "loan_no", "request_id", "received_at", "n", "static_reason", F.col("rate").cast("string").alias("rate"), "waive"
-    )
-    applied = (
-        touched.groupBy("loan_no")
-        .cogroup(req_cols.groupBy("loan_no"))
-        .applyInPandas(_apply_loan_requests, INSTALMENT_COLUMNS)
-    )
-    return conform(simple.unionByName(applied), INSTALMENT_COLUMNS)
+    """The instalments after the deferrals among all service requests, in order of arrival."""
+    requests = service_requests.where(F.col("kind") == "deferral")
+    return conform(instalments_in_sequence(requests, loan_requests, loan_instalments, as_of), INSTALMENT_COLUMNS)
 
 
 # ------------------------------------------------------------ loan batch
@@ -618,6 +621,21 @@ def run_deferral_requests_in_sequence(spark: SparkSession, base_dir: str) -> Dat
     return conform(store.read_version(path), INSTALMENT_COLUMNS)
 
 
+def run_instalments_in_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applies the table of deferral requests; writes the next instalments and the
+    rejected requests with their reasons, and returns the instalments."""
+    t = Tables(spark, base_dir)
+    feeds = t.deferral_requests, t.loan_requests, t.loan_instalments
+    store, run_id = job_store(spark, "instalments_in_sequence"), new_run_id()
+    rejects = sequence_outcomes(*feeds, DEFAULT_AS_OF).where(F.col("reason").isNotNull())
+    versions = {
+        DEFERRED_TABLE: store.write(instalments_in_sequence(*feeds), DEFERRED_TABLE, run_id),
+        DEFERRAL_REJECT_TABLE: store.write(conform(rejects, REJECT_COLUMNS), DEFERRAL_REJECT_TABLE, run_id),
+    }
+    store.publish(versions, run_id)
+    return conform(store.read(DEFERRED_TABLE), SEQUENCE_COLUMNS)
+
+
 def run_instalment_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     return instalment_statement(Tables(spark, base_dir).loan_instalments)
 

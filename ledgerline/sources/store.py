@@ -12,6 +12,7 @@ and a rerun simply writes and publishes fresh versions.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -123,3 +124,9 @@ def job_store(spark: SparkSession, job: str, root: str | None = None) -> TableSt
     if root is None:
         root = f"{shared_dir(spark)}/ledgerline/{job}/{new_run_id()}"
     return TableStore(spark, root)
+
+
+def lasting_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in the shared one where ``job`` keeps the tables that it builds from
+    the feeds in ``source`` and continues in later runs."""
+    return f"{shared_dir(spark)}/ledgerline/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -67,6 +67,10 @@ SCHEMAS: dict[str, str] = {
         "engagement_id bigint, company_id bigint, company_rut string, company_name string, "
         "activity_start date, declared_vat decimal(18,2), finished_on date, status string"
     ),
+    "deferral_requests": (
+        "request_id bigint, received_at timestamp_ntz, person_id bigint, loan_no bigint, n_instalments bigint"
+    ),
+    "physician_applications": "application_id bigint, run bigint, surname string, unit_code bigint",
     # Catalogue of parts; the rental statistics use it as a stand-in property list.
     "part": (
         "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, "
