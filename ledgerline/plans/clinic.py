@@ -17,9 +17,10 @@ from ledgerline.functions.dates import (
 )
 from ledgerline.functions.numbers import round_whole
 from ledgerline.functions.schema import conform
-from ledgerline.functions.text import char_from_end, rut_text
+from ledgerline.functions.text import char_from_end, ellipsis, fit, join_words, rut_text
 from ledgerline.operators.lookup import with_label
 from ledgerline.plans.cards import control_totals, refresh_table
+from ledgerline.plans.payroll import export_fixed_width
 from ledgerline.sources.store import TableStore, job_store, new_run_id
 from ledgerline.sources.tables import Tables
 
@@ -196,6 +197,29 @@ def physician_institutional_email(assignment: DataFrame, domain: str = DEFAULT_E
     return conform(assignment.withColumn("email", institutional_email(domain)), "staff_id bigint, email string")
 
 
+def application_emails(applications: DataFrame, ref: DataFrame, domain: str = DEFAULT_EMAIL_DOMAIN) -> DataFrame:
+    """The institutional address of each physician who applies to a known unit. A run
+    of fewer than 3 digits adds none to it."""
+    rows = with_label(applications, ref, "unit", "unit_code", "unit_label", how="inner")
+    rows = rows.withColumn("run", F.when(F.col("run") >= 100, F.col("run")))
+    return conform(rows.withColumn("email", institutional_email(domain)), "application_id bigint, email string")
+
+
+def assignment_report(assignment: DataFrame, staff: DataFrame, domain: str = DEFAULT_EMAIL_DOMAIN) -> DataFrame:
+    """The printed list of assignments: one line of aligned fields per physician, in
+    order of unit and national id. Long destinations end in an ellipsis."""
+    names = ("first_name", "middle_name", "surname", "second_surname")
+    named = staff.select("staff_id", join_words(*names).alias("full_name"))
+    rows = assignment.withColumn("email", institutional_email(domain)).join(named, "staff_id")
+    # Fields that are cut one short of their width stay apart from the next one.
+    cut = lambda c, width: fit(F.substring(c, 1, width - 1), width, right=True)
+    line = join_words(
+        cut("unit", 25), fit("run_text", 15, right=True), cut("full_name", 35), cut("email", 25),
+        fit(F.col("visits").cast("string"), 8, right=True), ellipsis("destination", 30),
+    )
+    return conform(rows.withColumn("line", line).orderBy("unit", "run_text"), "staff_id bigint, line string")
+
+
 def assignment_distribution(assignment: DataFrame) -> DataFrame:
     out = (
         assignment.groupBy("destination")
@@ -294,6 +318,19 @@ def run_physician_institutional_email(spark: SparkSession, base_dir: str) -> Dat
     return physician_institutional_email(physician_assignment(t.staff, t.medical_visits, t.ref_codes))
 
 
+def run_application_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return application_emails(t.physician_applications, t.ref_codes)
+
+
+def run_assignment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the report as text files, in its order, and returns its lines."""
+    t = Tables(spark, base_dir)
+    report = assignment_report(physician_assignment(t.staff, t.medical_visits, t.ref_codes), t.staff)
+    export_fixed_width(report, f"{job_store(spark, 'assignment_report').root}/lines")
+    return report
+
+
 def run_assignment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return assignment_distribution(physician_assignment(t.staff, t.medical_visits, t.ref_codes))
@@ -320,3 +357,23 @@ SELECT staff_id,
 FROM {_VISITS} v
 WHERE visits < (SELECT max(visits) FROM {_VISITS} w)
 """
+
+APPLICATION_EMAILS_SQL = f"""
+SELECT application_id,
+       substr(lower(substr(trim(u.label), 1, 2))
+              || lower(CASE WHEN length(surname) > 2 THEN substr(surname, length(surname) - 2, 2)
+                            WHEN length(surname) = 2 THEN surname ELSE coalesce(surname, '') || 'x' END)
+              || CASE WHEN run >= 100 THEN right(CAST(run AS VARCHAR), 3) ELSE '' END || '{DEFAULT_EMAIL_DOMAIN}', 1, 25) AS email
+FROM physician_applications a
+JOIN (SELECT DISTINCT code, label FROM ref_codes WHERE list_name = 'unit') u ON u.code = a.unit_code
+"""
+
+ASSIGNMENT_REPORT_SQL = f"""
+SELECT staff_id,
+       rpad(substr(unit, 1, 24), 25, ' ') || ' ' || rpad(run_text, 15, ' ') || ' '
+       || rpad(substr(coalesce(first_name, '') || ' ' || coalesce(middle_name, '') || ' ' || coalesce(surname, '') || ' '
+                      || coalesce(second_surname, ''), 1, 34), 35, ' ') || ' '
+       || rpad(substr(email, 1, 24), 25, ' ') || ' ' || rpad(CAST(visits AS VARCHAR), 8, ' ') || ' '
+       || CASE WHEN length(destination) > 30 THEN substr(destination, 1, 30) || '...' ELSE destination END AS line
+FROM ({PHYSICIAN_ASSIGNMENT_SQL}) a JOIN ({PHYSICIAN_INSTITUTIONAL_EMAIL_SQL}) e USING (staff_id) JOIN staff USING (staff_id)
+"""

@@ -44,7 +44,7 @@ def customer_credit_risk(people: DataFrame, ref: DataFrame) -> DataFrame:
         .when(email.rlike(whole_match), email)
         .otherwise("Formato de correo inválido")
         .alias("email_checked"),
-        F.coalesce(after_first(email, "@"), F.lit("Sin dominio")).alias("domain"),
+        F.when(email.contains("@"), F.nullif(after_first(email, "@"), F.lit(""))).otherwise("Sin dominio").alias("domain"),
         "credit_limit",
         "balance",
         F.when(r < 0.5, join_text("Bueno: Dif ", plain_whole(limit - balance)))
@@ -69,7 +69,7 @@ SELECT p.person_id,
        CASE WHEN p.email IS NULL THEN 'Correo no registrado'
             WHEN regexp_full_match(p.email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}') THEN p.email
             ELSE 'Formato de correo inválido' END AS email_checked,
-       CASE WHEN p.email IS NOT NULL AND instr(p.email, '@') > 0 THEN substr(p.email, instr(p.email, '@') + 1)
+       CASE WHEN p.email IS NOT NULL AND instr(p.email, '@') > 0 THEN nullif(substr(p.email, instr(p.email, '@') + 1), '')
             ELSE 'Sin dominio' END AS domain,
        p.credit_limit, p.balance,
        CASE WHEN {_B} * 2 < {_L} THEN 'Bueno: Dif ' || CAST(round(p.credit_limit - p.balance, 0) AS BIGINT)

@@ -13,7 +13,8 @@ from ledgerline.functions.numbers import money, round_whole, shortest_decimal
 from ledgerline.functions.schema import conform
 from ledgerline.functions.text import join_text, rut_text
 from ledgerline.operators.lookup import with_label
-from ledgerline.sources.store import TableStore, job_store, new_run_id
+from ledgerline.sources.parts import read_parts, write_parts
+from ledgerline.sources.store import job_store, lasting_folder
 from ledgerline.sources.tables import Tables
 
 # Fee percent applied to the whole salary: (salary up to, percent); above the
@@ -168,29 +169,23 @@ def export_fixed_width(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("errorifexists").text(path)
 
 
-PAYROLL_TABLE = "payroll"
+def store_payroll(payroll: DataFrame, path: str) -> None:
+    """Inserts the statement into the payroll table in ``path``, which has a part for
+    each day: a rerun replaces its own day and no run reads another day."""
+    write_parts(payroll, path, "generated_on")
 
 
-def store_payroll(payroll: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Inserts the statement rows into the payroll table (a new version that
-    keeps earlier statements and replaces rows of the same day and staff)."""
-    run_id = run_id or new_run_id()
-    current = store.current_path(PAYROLL_TABLE)
-    rows = payroll
-    if current:
-        kept = store.read_version(current).join(
-            payroll.select("staff_id", "generated_on"), ["staff_id", "generated_on"], "left_anti"
-        )
-        rows = kept.unionByName(payroll)
-    path = store.write(rows, PAYROLL_TABLE, run_id)
-    store.publish({PAYROLL_TABLE: path}, run_id)
-    return store.read_version(path)
+def stored_payroll(spark: SparkSession, path: str) -> DataFrame:
+    """The payroll table: all statements stored so far."""
+    return conform(read_parts(spark, path, PAYROLL_COLUMNS, "generated_on"), PAYROLL_COLUMNS)
 
 
 def run_payroll_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the statement in the lasting payroll table; returns the day's rows."""
     t = Tables(spark, base_dir)
-    stored = store_payroll(payroll_load(t.staff, t.ref_codes), job_store(spark, "payroll_load"))
-    return conform(stored, PAYROLL_COLUMNS)
+    path = lasting_folder(spark, "payroll_load", base_dir)
+    store_payroll(payroll_load(t.staff, t.ref_codes), path)
+    return stored_payroll(spark, path).where(F.col("generated_on") == F.lit(DEFAULT_AS_OF))
 
 
 def run_payroll_statement(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs whose tables last between runs, the requests in sequence, and the group position."""
 
 import datetime as dt
+import os
 from collections import defaultdict
 from decimal import Decimal
 
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import national_id_key
-from ledgerline.plans import group, loans, loyalty_runs, register
+from ledgerline.plans import cards, clinic, customers, group, loans, loyalty_runs, payroll, register
 from ledgerline.sources.store import TableStore, new_run_id
 from ledgerline.sources.tables import SCHEMAS, Tables
+from ledgerline.streaming import card_points
 from tests.compare import assert_same, rows_of
 from tests.test_loans import _brute_force_sequence
 
@@ -93,3 +95,60 @@ def test_people_who_share_an_id_each_get_its_invoices(spark):
     rest = [tables[x] for x in ("cards", "card_txns", "loan_requests", "loan_instalments", "medical_visits")]
     rows = {r[0]: tuple(r[1:3]) for r in group.customer_group_position(people, invoices, *rest).collect()}
     assert rows == {1: (2, 7), 2: (2, 7), 3: (0, 0)}
+
+
+def files_under(path):
+    return {os.path.join(top, name) for top, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+
+def test_stream_stops_and_resumes_between_days(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    arrivals, root = f"{scratch}/arrivals-{new_run_id()}", f"{scratch}/stream-{new_run_id()}"
+    day = F.to_date("ingested_at")
+    for low, high in (("2000-01-01", "2025-11-05"), ("2025-11-05", "2026-05-20"), ("2026-05-20", "2100-01-01")):
+        card_points.write_arrivals(t.card_txns.where((day >= low) & (day < high)), arrivals)
+        detail = card_points.card_points_streaming(spark, arrivals, t, root)
+    assert rows_of(detail.collect()) == rows_of(cards.card_points_detail(t.card_txns, t.cards, t.people, t.ref_codes).collect())
+    back = card_points.read_arrivals(spark, arrivals)
+    assert rows_of(back.drop("arrival_date").collect()) == rows_of(t.card_txns.collect())
+    assert back.where(day != F.col("arrival_date")).count() == 0
+
+    # One redelivered transaction with another amount touches one part alone.
+    before = files_under(f"{root}/detail")
+    again = t.card_txns.where("txn_at >= '2026-01-01'").limit(1).withColumns({"ingested_at": F.lit("2099-01-01").cast("timestamp_ntz"), "amount": F.lit(7)})
+    card_points.write_arrivals(again, arrivals)
+    card_points.card_points_streaming(spark, arrivals, t, root)
+    after = files_under(f"{root}/detail")
+    assert before < after and len({os.path.dirname(f) for f in after - before}) == 1
+
+
+def test_arrivals_hold_the_whole_feed(spark, duck, sf_dir):
+    assert_same(card_points.run_card_arrivals(spark, sf_dir), duck, card_points.CARD_ARRIVALS_SQL)
+
+
+def test_each_statement_day_is_stored_alone(spark, sf_dir, scratch):
+    t = Tables(spark, sf_dir)
+    path = f"{scratch}/payroll-{new_run_id()}"
+    days = [dt.date(2026, 6, 1), dt.date(2026, 7, 1)]
+    first, second = (payroll.payroll_load(t.staff, t.ref_codes, day) for day in days)
+    payroll.store_payroll(first, path)
+    before = files_under(path)
+    payroll.store_payroll(second, path)
+    payroll.store_payroll(second.where("staff_id % 2 = 0"), path)  # a rerun with other staff
+    assert before < files_under(path)
+    wanted = rows_of(first.collect()) + rows_of(second.where("staff_id % 2 = 0").collect())
+    assert rows_of(payroll.stored_payroll(spark, path).collect()) == wanted
+
+
+def test_domain_of_an_address_that_ends_at_the_sign(spark):
+    # made-up addresses
+    emails = {1: "x@", 2: "none", 3: None, 4: "a@b.cl"}
+    one = dict.fromkeys([f.split()[0] for f in SCHEMAS["people"].split(", ")]) | {"state": "A", "credit_limit": Decimal(5)}
+    people = spark.createDataFrame([tuple((one | {"person_id": i, "email": e}).values()) for i, e in emails.items()], SCHEMAS["people"])
+    rows = customers.customer_credit_risk(people, spark.createDataFrame([], SCHEMAS["ref_codes"])).collect()
+    assert {r["person_id"]: r["domain"] for r in rows} == {1: None, 2: "Sin dominio", 3: "Sin dominio", 4: "b.cl"}
+
+
+@pytest.mark.parametrize("run, sql", [(clinic.run_application_emails, clinic.APPLICATION_EMAILS_SQL), (clinic.run_assignment_report, clinic.ASSIGNMENT_REPORT_SQL)])
+def test_clinic_reports_match_duckdb(spark, duck, sf_dir, run, sql):
+    assert_same(run(spark, sf_dir), duck, sql)
