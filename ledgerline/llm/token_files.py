@@ -18,7 +18,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from unicodedata import is_normalized, normalize
 
 import numpy as np
@@ -33,8 +33,8 @@ from ledgerline.llm.words import text_bytes
 FILE_BYTES = 64 << 20
 #: Characters encoded at once.
 CHUNK = 1 << 20
-#: Words whose ids a task remembers.
-REMEMBERED = 300_000
+#: Words after which a task begins to forget those that do not recur.
+REMEMBERED = 200_000
 WRITER_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(16 << 20),
@@ -82,53 +82,66 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks = {mark: self._whole(mark) for mark in ".,"}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit numbers."""
+        words = [self._words(text) for text in texts]
+        every = set(chain.from_iterable(w for w in words if w is not None))
+        new = every.difference(self.known)
+        if new:
+            if len(self.known) > REMEMBERED:  # words not met since the last time are forgotten
+                self.older, self.known, new = self.known, {}, every
+            self._learn(new)
+        return [self._whole(text) if w is None else b"".join(map(self.known.__getitem__, w)) for text, w in zip(texts, words)]
 
-    def ids(self, text: str) -> np.ndarray:
+    @staticmethod
+    def _words(text: str) -> list[str] | None:
+        """The words of a text, or None if it must be encoded as a whole."""
         lower = normalize("NFC", text).lower()
         if "<|" in text or "\u0130" in text or "\u03a3" in text or not is_normalized("NFC", lower):
-            # special tokens, and capitals whose lower case depends on what is around them
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        words = lower.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known, new = {}, set(words)
-            self._learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+            return None  # special tokens, and capitals whose lower case depends on what is around them
+        return lower.replace("\n", " ").split(" ")
+
+    def _whole(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        others = []
-        marks = {mark: self._coded(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ".,"}
+        known, older, marks, tokenize, others = self.known, self.older, self.marks, self.model.tokenize, []
         for word in words:
-            mark = marks.get(word[-1:], b"")
-            letters = word[:-1] if mark else word
-            if letters.isalpha():
-                written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTES)
-                self.known[word] = self._coded([t.id for t in self.model.tokenize(written)]) + mark
-            else:
-                others.append(word)
+            coded = older.get(word)
+            if coded is None:
+                mark = marks.get(word[-1:])
+                letters = word[:-1] if mark else word
+                if not letters.isalpha():
+                    others.append(word)
+                    continue
+                coded = known.get(letters) or older.get(letters)
+                if coded is None:
+                    written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTES)
+                    coded = array("i", [t.id for t in tokenize(written)]).tobytes()
+                if mark:
+                    coded += mark
+            known[word] = coded
         for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = self._coded(coded.ids)
-
-    @staticmethod
-    def _coded(ids: list[int]) -> bytes:
-        return array("i", ids).tobytes()
+            known[word] = array("i", coded.ids).tobytes()
 
 
 def _encoder(tokenizer: str, end_id: int, schema: pa.Schema) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], np.int32)
+        encoder, end = WordEncoder(tokenizer), array("i", [end_id]).tobytes()
         before = 0
         for batch in batches:
             for low, high in _slices(batch["text"]):
                 part = batch.slice(low, high - low)
-                coded = [[*map(encoder.ids, _chunks(text or "")), end] for text in part["text"].to_pylist()]
-                n = np.array([sum(map(len, x)) for x in coded], np.int64)
+                chunks = [[*_chunks(text or "")] for text in part["text"].to_pylist()]
+                coded = iter(encoder.encode([*chain.from_iterable(chunks)]))
+                ids = [b"".join([*islice(coded, len(own)), end]) for own in chunks]
+                n = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(n)
-                lists = pa.ListArray.from_arrays(
-                    np.concatenate(([0], ends)).astype(np.int32), np.concatenate([*chain.from_iterable(coded)])
-                )
+                lists = pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
                 starts = before + ends - n
                 before += int(ends[-1])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["file"], pa.array(starts), pa.array(n), lists], schema=schema)
