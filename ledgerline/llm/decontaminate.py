@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import stored
+from ledgerline.llm.shared import stored, whole_rows
 from ledgerline.llm.words import WordHasher, mix
 
 MASKS = ("11101011", "1101100111", "110010100111")
@@ -231,7 +231,7 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark, all columns kept.
     Rows with the id of a document that does, go with it."""
     leaks = benchmark_overlaps(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["leaked_id"]), "left_anti")
+    return whole_rows(documents).join(leaks, F.col("row.doc_id").eqNullSafe(F.col("leaked_id")), "left_anti").select("row.*")
 
 
 def run_benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.shared import stored
+from ledgerline.llm.shared import stored, whole_rows
 from ledgerline.llm.words import WordHasher, distinct_by_text, mix, shingles
 
 SIMILAR = 0.8
@@ -302,9 +302,9 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     )
     kept = grouped.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
     kept = kept.union(rows.where("class IS NULL").select("doc_id", "text_hash")).distinct()
-    keyed = documents.withColumn("_text", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*documents.columns)
+    keyed = whole_rows(documents).select("row", "row.doc_id", F.xxhash64("row.text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def run_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

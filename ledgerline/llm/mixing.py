@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import stored
+from ledgerline.llm.shared import stored, whole_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3
@@ -120,10 +120,10 @@ def _beside(rows: DataFrame, more: DataFrame, *keys: str, how: str = "inner") ->
 def mixed_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the mix takes, repeated as often as it takes them."""
     taken = mix_sources(documents, labels).where("copies > 0")
-    taken = taken.groupBy(F.col("doc_id").alias("_id"), "text_hash").agg(F.max("copies").alias("_copies"))
-    same = documents["doc_id"].eqNullSafe(taken["_id"]) & (F.xxhash64(documents["text"]) == taken["text_hash"])
-    rows = documents.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return rows.select(*(documents[c] for c in documents.columns))
+    taken = taken.groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    rows = whole_rows(documents).join(taken, same).select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.select("row.*")
 
 
 def run_mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import stored
+from ledgerline.llm.shared import stored, whole_rows
 from ledgerline.llm.words import text_bytes
 
 CLASSES = 48
@@ -226,8 +226,8 @@ def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     rejected = rate_documents(documents, labels).where("NOT keep").select(
         F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), F.col("text_hash").alias("_hash")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("lang").eqNullSafe(F.col("_lang")) & (F.xxhash64("text") == F.col("_hash"))
-    return documents.join(rejected, same, "left_anti")
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & F.col("row.lang").eqNullSafe(F.col("_lang")) & (F.xxhash64("row.text") == F.col("_hash"))
+    return whole_rows(documents).join(rejected, same, "left_anti").select("row.*")
 
 
 def run_rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.sources.store import new_run_id, shared_dir
 
@@ -19,3 +20,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_rows(documents: DataFrame) -> DataFrame:
+    """Each document packed in the one column ``row``. Decisions can then be joined to it
+    under any names, and ``select("row.*")`` gives the document back as it was."""
+    return documents.select(F.struct("*").alias("row"))

@@ -223,6 +223,23 @@ def test_reserved_rights(spark):
     assert rows == {1: [reserved], 2: ["BSD-2-Clause"], 3: ["CC0-1.0", reserved]}
 
 
+def test_extra_columns_keep_their_names_and_values(spark, small_dir):
+    helpers = ["_id", "_text", "_hash", "_lang", "_copy", "_copies", "row", "text_hash", "leaked_id", "item_id", "copies", "key", "col", "family", "class"]
+    docs, labels, benchmark = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels", "benchmark"))
+    marked = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in helpers})
+    stages = [
+        lambda rows: quality.good_documents(rows, labels),
+        jaccard_join.one_of_each,
+        lambda rows: decontaminate.without_benchmark(rows, benchmark),
+        lambda rows: mixing.mixed_documents(rows, labels),
+    ]
+    for stage in stages:
+        plain, kept = stage(docs), stage(marked)
+        assert kept.columns == marked.columns
+        assert kept.where(" OR ".join(f"{name} <> concat('{name}', doc_id)" for name in helpers)).count() == 0
+        assert sorted(kept.select(*docs.columns).collect(), key=str) == sorted(plain.collect(), key=str)
+
+
 def test_languages_held_out_and_mixed(spark, sf_dir):
     rows = language.run_label_languages(spark, sf_dir).where("held_out")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
