@@ -28,6 +28,8 @@ from ledgerline.llm.words import WordHasher, mix
 
 MASKS = ("11101011", "1101100111", "110010100111")
 MIN_SCORE = 10
+#: Words that a passage must have for its document to go: shorter ones are found anywhere.
+EVIDENCE = 5
 MISMATCH = 3
 #: Bits of the filter of benchmark hashes: 16 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 27
@@ -228,9 +230,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, all columns kept.
-    Rows with the id of a document that does, go with it."""
-    leaks = benchmark_overlaps(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
+    """The documents that share no passage of ``EVIDENCE`` words with the benchmark, all
+    columns kept. Rows with the id of a document that does, go with it."""
+    leaks = benchmark_overlaps(documents, benchmark).where(F.col("n_words") >= EVIDENCE).select(F.col("doc_id").alias("leaked_id")).distinct()
     return whole_rows(documents).join(leaks, F.col("row.doc_id").eqNullSafe(F.col("leaked_id")), "left_anti").select("row.*")
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.url_reputation import url_parts
 
 MOST_PAGES = 0.1
-#: On a small site, a line must also be on this many pages.
-LEAST_REPEATS = 3
+#: A line on one page alone repeats nothing, however small its site.
+LEAST_REPEATS = 2
 
 HIDDEN = r"(?is)<(script|style|title)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = r"(?i)</?(p|br|div|li|ul|ol|nav|h\d|tr|td|table|article|section|header|footer|main|body)\b[^>]*>"

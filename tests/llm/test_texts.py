@@ -75,6 +75,13 @@ def test_short_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["n_same"]) for r in rows if r["item_id"] < 11} == {x for x in expected if x[1] < 11}
 
 
+def test_a_very_short_item_removes_nothing(spark):
+    docs = documents(spark, [(1, "yes, that is so"), (2, "no"), (3, "well, who wrote the first part then")])
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Who wrote the first part?")], "item_id long, text string")
+    assert decontaminate.benchmark_overlaps(docs, benchmark).count() == 2
+    assert {r["doc_id"] for r in decontaminate.without_benchmark(docs, benchmark).collect()} == {1, 2}
+
+
 def test_similar_texts_match_brute_force(spark):
     rng = random.Random(2)
     texts = []
@@ -188,6 +195,8 @@ def test_boilerplate_goes_only_from_its_site(spark):
     rows = line_dedup.without_boilerplate(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     found = {r["page_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in rows}
     assert found[3] == ("text 3", 2, 1) and found[20] == ("Menu\nb", 2, 0) and found[21] == (None, 0, 0)
+    two = [(i, "http://c.com/", f"<nav>Menu</nav><p>text {i}</p>") for i in range(2)]
+    assert {r["text"] for r in line_dedup.without_boilerplate(spark.createDataFrame(two, "page_id long, url string, html string")).collect()} == {"text 0", "text 1"}
 
 
 def test_licences(spark):
