@@ -3,9 +3,8 @@ monthly summaries, the month-end run and feed diagnostics.
 
 The card feed is the largest table. Every job first keeps the latest delivery
 of each ``(card_no, txn_no)`` with a hash aggregate on that pair (the hot
-corporate card is spread by ``txn_no``), then filters the year with a range
-that reaches the Parquet scan, and only then joins cards and holders, which
-Spark broadcasts when they are small and otherwise joins by sort-merge with
+corporate card is spread by ``txn_no``), then filters the year, which the latest
+delivery decides, and only then joins cards and holders, which Spark broadcasts when they are small and otherwise joins by sort-merge with
 adaptive skew splitting.
 """
 
@@ -23,7 +22,7 @@ from ledgerline.functions.schema import conform
 from ledgerline.operators.brackets import bracket_rows, check_brackets, with_bracket_rate
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.lookup import code_list, with_label
-from ledgerline.sources.store import TableStore, checkpoint, job_store, new_run_id
+from ledgerline.sources.store import TableStore, checkpoint, job_store, lasting_store, new_run_id
 from ledgerline.sources.tables import Tables
 
 # Transaction type labels (list 'txn_type') that the points and levy rules use.
@@ -159,6 +158,22 @@ def advance_levy_detail(
     return conform(rows, LEVY_DETAIL_COLUMNS)
 
 
+def advance_levy_months(
+    card_txns: DataFrame, cards: DataFrame, people: DataFrame, ref: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The monthly totals of :func:`advance_levy_monthly` in one pass over the feed."""
+    brackets = levy_brackets(ref)
+    check_brackets(brackets)
+    advances = year_transactions(card_txns, ref, as_of).where(F.col("type_label").isin(*ADVANCE_TYPES))
+    holders = cards.select("card_no", "person_id").join(people.select("person_id"), "person_id").select("card_no", F.lit(True).alias("known"))
+    rows = levy_rows(advances.join(holders, "card_no", "left"), brackets)
+    out = rows.groupBy(F.date_format("txn_at", "MMyyyy").alias("month_key"), "type_label").agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("total_amount_sum"),
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("levy"))), F.lit(0)).alias("levy_sum"),
+    )
+    return conform(out, LEVY_MONTHLY_COLUMNS)
+
+
 def advance_levy_monthly(year_txns: DataFrame, levy_detail: DataFrame) -> DataFrame:
     """Per month and advance type: total transaction amounts (all advances,
     known holder or not) and the sum of the already-rounded levies."""
@@ -454,17 +469,38 @@ def card_month_end_run(
     )
 
 
-def refresh_table(store: TableStore, table: str, df: DataFrame, keys: list[str], run_id: str | None = None) -> DataFrame:
+def has_repeated_keys(df: DataFrame, keys: list[str]) -> bool:
+    return not df.groupBy(*keys).count().where(F.col("count") > 1).isEmpty()
+
+
+def refresh_table(
+    store: TableStore,
+    table: str,
+    df: DataFrame,
+    keys: list[str],
+    run_id: str | None = None,
+    joined: list[tuple[DataFrame, str]] | None = None,
+) -> DataFrame:
     """Full refresh of one table: writes a new version, checks that ``keys``
-    identify its rows, then publishes it and returns the published rows."""
+    identify its rows, then publishes it and returns the published rows.
+
+    A job whose feed has one row per key already can repeat a row only by joining a
+    table that repeats its own key. Given as ``joined`` (table and key), these smaller
+    tables are checked before the write instead of the result after it.
+    """
     run_id = run_id or new_run_id()
-    path = store.write(df, table, run_id)
-    written = store.read_version(path)
-    dupes = written.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if dupes:
+    repeated = any(has_repeated_keys(other, [key]) for other, key in joined or [])
+    if not repeated:
+        path = store.write(df, table, run_id)
+        repeated = joined is None and has_repeated_keys(store.read_version(path), keys)
+    if repeated:
         raise ValueError(f"{table}: repeated keys {keys}, previous version kept")
     store.publish({table: path}, run_id)
-    return written
+    return store.read_version(path)
+
+
+def _card_dimensions(t: Tables) -> list[tuple[DataFrame, str]]:
+    return [(t.cards, "card_no"), (t.people, "person_id"), (code_list(t.ref_codes, "txn_type"), "code")]
 
 
 # --------------------------------------------------------------- runners
@@ -473,29 +509,26 @@ def refresh_table(store: TableStore, table: str, df: DataFrame, keys: list[str],
 def run_card_points_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     detail = card_points_detail(t.card_txns, t.cards, t.people, t.ref_codes)
-    return refresh_table(job_store(spark, "card_points_detail"), "card_points_detail", detail, ["card_no", "txn_no"])
+    return refresh_table(lasting_store(spark, "card_points_detail", base_dir), "card_points_detail", detail, ["card_no", "txn_no"], joined=_card_dimensions(t))
 
 
 def run_card_points_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     monthly = card_points_monthly(card_points_detail(t.card_txns, t.cards, t.people, t.ref_codes))
-    return refresh_table(job_store(spark, "card_points_monthly"), "card_points_monthly", monthly, ["month_key"])
+    return refresh_table(lasting_store(spark, "card_points_monthly", base_dir), "card_points_monthly", monthly, ["month_key"])
 
 
 def run_advance_levy_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     detail = advance_levy_detail(t.card_txns, t.cards, t.people, t.ref_codes)
-    return refresh_table(job_store(spark, "advance_levy_detail"), "advance_levy_detail", detail, ["card_no", "txn_no"])
+    return refresh_table(lasting_store(spark, "advance_levy_detail", base_dir), "advance_levy_detail", detail, ["card_no", "txn_no"], joined=_card_dimensions(t))
 
 
 def run_advance_levy_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    detail = advance_levy_detail(t.card_txns, t.cards, t.people, t.ref_codes)
-    year_txns = year_transactions(t.card_txns, t.ref_codes, DEFAULT_AS_OF)
-    monthly = advance_levy_monthly(year_txns, detail)
-    return refresh_table(
-        job_store(spark, "advance_levy_monthly"), "advance_levy_monthly", monthly, ["month_key", "type_label"]
-    )
+    monthly = advance_levy_months(t.card_txns, t.cards, t.people, t.ref_codes)
+    store = lasting_store(spark, "advance_levy_monthly", base_dir)
+    return refresh_table(store, "advance_levy_monthly", monthly, ["month_key", "type_label"])
 
 
 def run_card_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -512,7 +545,3 @@ def run_card_txn_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_approx_monthly_active_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_monthly_active_cards(Tables(spark, base_dir).card_txns)
-
-
-def txn_type_codes(ref: DataFrame) -> DataFrame:
-    return code_list(ref, "txn_type").select("code")

@@ -21,7 +21,7 @@ from ledgerline.functions.text import char_from_end, ellipsis, fit, join_words,
 from ledgerline.operators.lookup import with_label
 from ledgerline.plans.cards import control_totals, refresh_table
 from ledgerline.plans.payroll import export_fixed_width
-from ledgerline.sources.store import TableStore, job_store, new_run_id
+from ledgerline.sources.store import TableStore, job_store, lasting_store, new_run_id
 from ledgerline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -299,7 +299,7 @@ def clinic_batch_run(
 def run_late_payment_fines(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     fines = late_payment_fines(t.medical_visits, t.people, t.ref_codes)
-    return refresh_table(job_store(spark, "late_payment_fines"), "late_payment_fines", fines, ["visit_id"])
+    return refresh_table(lasting_store(spark, "late_payment_fines", base_dir), "late_payment_fines", fines, ["visit_id"])
 
 
 def run_late_payment_fine_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,7 +310,7 @@ def run_late_payment_fine_totals(spark: SparkSession, base_dir: str) -> DataFram
 def run_physician_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     out = conform(physician_assignment(t.staff, t.medical_visits, t.ref_codes), ASSIGNMENT_COLUMNS)
-    return refresh_table(job_store(spark, "physician_assignment"), "physician_assignment", out, ["staff_id"])
+    return refresh_table(lasting_store(spark, "physician_assignment", base_dir), "physician_assignment", out, ["staff_id"])
 
 
 def run_physician_institutional_email(spark: SparkSession, base_dir: str) -> DataFrame:

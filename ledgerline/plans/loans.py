@@ -21,7 +21,7 @@ from ledgerline.functions.text import join_text, rut_text
 from ledgerline.operators.dedup import one_row_per_key
 from ledgerline.operators.lookup import with_label
 from ledgerline.operators.mutate import upsert
-from ledgerline.sources.store import TableStore, job_store, new_run_id
+from ledgerline.sources.store import TableStore, job_store, lasting_store, new_run_id
 from ledgerline.sources.tables import SCHEMAS, Tables
 
 INSTALMENT_COLUMNS = SCHEMAS["loan_instalments"]
@@ -599,7 +599,7 @@ def run_loyalty_request_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_loan_loyalty_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loan_loyalty_upsert(Tables(spark, base_dir), job_store(spark, "loan_loyalty_upsert"))
+    return loan_loyalty_upsert(Tables(spark, base_dir), lasting_store(spark, "loan_loyalty_upsert", base_dir))
 
 
 def run_instalment_deferral(spark: SparkSession, base_dir: str) -> DataFrame:

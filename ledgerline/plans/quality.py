@@ -15,7 +15,7 @@ from ledgerline.functions.schema import conform
 from ledgerline.functions.text import char_from_end, join_text, join_words
 from ledgerline.operators import quality as q
 from ledgerline.operators.lookup import code_list, with_label
-from ledgerline.sources.store import TableStore, checkpoint, job_store, new_run_id
+from ledgerline.sources.store import TableStore, checkpoint, job_store, lasting_store, new_run_id
 from ledgerline.sources.tables import DOMAIN_TABLES, SCHEMAS, Tables
 
 # Declared primary keys of the domain tables.
@@ -452,7 +452,7 @@ def run_conform_and_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_staff_account_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return publish_account_codes(Tables(spark, base_dir), job_store(spark, "staff_account_codes"))
+    return publish_account_codes(Tables(spark, base_dir), lasting_store(spark, "staff_account_codes", base_dir))
 
 
 def run_account_codes_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -130,3 +130,8 @@ def lasting_folder(spark: SparkSession, job: str, source: str) -> str:
     """The folder in the shared one where ``job`` keeps the tables that it builds from
     the feeds in ``source`` and continues in later runs."""
     return f"{shared_dir(spark)}/ledgerline/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def lasting_store(spark: SparkSession, job: str, source: str) -> TableStore:
+    """The store in which ``job`` refreshes the tables that it builds from ``source``."""
+    return TableStore(spark, lasting_folder(spark, job, source))

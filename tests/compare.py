@@ -11,7 +11,7 @@ import pandas as pd
 
 
 def canon(value):
-    """Engine-neutral form of one value: numbers to 9 significant digits."""
+    """Engine-neutral form of one value: whole numbers exactly, others to 9 significant digits."""
     if value is None:
         return None
     if isinstance(value, float) and math.isnan(value):
@@ -24,6 +24,8 @@ def canon(value):
         d = Decimal(repr(value)) if isinstance(value, float) else Decimal(value)
         if d == 0:
             return "0"
+        if d.is_finite() and d == d.to_integral_value():
+            return str(int(d))
         digits = d.adjusted()
         q = Decimal(1).scaleb(digits - 8)
         return str(d.quantize(q).normalize())

@@ -152,3 +152,18 @@ def test_domain_of_an_address_that_ends_at_the_sign(spark):
 @pytest.mark.parametrize("run, sql", [(clinic.run_application_emails, clinic.APPLICATION_EMAILS_SQL), (clinic.run_assignment_report, clinic.ASSIGNMENT_REPORT_SQL)])
 def test_clinic_reports_match_duckdb(spark, duck, sf_dir, run, sql):
     assert_same(run(spark, sf_dir), duck, sql)
+
+
+def test_one_digit_of_a_card_number_tells_rows_apart():
+    assert rows_of([(4000123412341234, Decimal("5.00"))]) == rows_of([(Decimal(4000123412341234), 5.0)])
+    assert rows_of([(4000123412341234,)]) != rows_of([(4000123412341235,)])
+
+
+def test_a_repeated_dimension_key_publishes_nothing(spark, scratch):
+    store = TableStore(spark, f"{scratch}/refresh-{new_run_id()}")
+    rows, twice = spark.range(3), spark.createDataFrame([(1,), (1,)], "card_no bigint")
+    for joined in ([(twice, "card_no")], None):
+        with pytest.raises(ValueError, match="repeated keys"):
+            cards.refresh_table(store, "t", rows.union(rows), ["id"], joined=joined)
+    assert store.current_path("t") is None
+    assert cards.refresh_table(store, "t", rows, ["id"], joined=[(twice.distinct(), "card_no")]).count() == 3
