@@ -34,7 +34,7 @@ FILE_BYTES = 64 << 20
 #: Characters encoded at once.
 CHUNK = 1 << 20
 #: Words after which a task begins to forget those that do not recur.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 WRITER_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(16 << 20),
