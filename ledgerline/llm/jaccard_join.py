@@ -4,13 +4,14 @@ Chosen-path join (Christiani and Pagh, 2017): a set chooses about 1 / (``SIMILAR
 of its shingles by a hash, then splits again along each of them, ``depth`` times. The
 shingles chosen on the way are a path, and sets with the same path share a bucket.
 Similar sets share most shingles and so at least one path with a known chance; others
-almost never do, even when they share a passage. Independent runs are repeated until the
-chance to miss a pair is below 1 - ``RECALL``.
+almost never do. Buckets that are still large, such as those of a passage that many texts
+share, are split again along ``FURTHER`` more steps. Independent runs are repeated until
+the chance to miss a pair is below 1 - ``RECALL``, even when all its buckets are split again.
 
 Texts with equal sets are one text from the start. In every bucket the one-bit sketches
 of all members are compared with one another, and members with similar ones form
-families; within a family all sets are compared exactly. Large buckets and families are
-compared in tiles, so that no task holds one of them. Only counts and one link per text
+families; within a family all sets are compared exactly. Families and buckets that stay
+large, as those of many near copies do, are compared in tiles, so that no task holds one of them. Only counts and one link per text
 leave a tile, never all pairs.
 """
 
@@ -30,11 +31,17 @@ from ledgerline.llm.words import WordHasher, distinct_by_text, mix, shingles
 
 SIMILAR = 0.8
 RECALL = 0.99
-#: Buckets of up to so many texts compare their sketches in a join, larger ones in tiles of up to ``SKETCH_TILE``.
+#: Steps by which the paths of large buckets go on.
+FURTHER = 2
+#: Buckets of up to so many texts compare their sketches in a join. Larger ones are split
+#: again, and compared in tiles of up to ``SKETCH_TILE`` if they stay large.
 SMALL_BUCKET = 32
 SKETCH_TILE = 8192
-#: Bits of 64 in which the sketches of one family may differ; similar sets differ in 6 on average, others in about 30.
-SKETCH_GAP = 18
+#: 64-bit words in a sketch, and the bits in which the sketches of one family may differ. Of
+#: 128 bits, sets of similarity ``SIMILAR`` differ in 13 on average (more than 28 in one pair
+#: of 30,000), sets that share a third of their shingles in 43, others in 64.
+SKETCH_WORDS = 2
+SKETCH_GAP = 28
 LEAST_TILE, MOST_TILE = 128, 4096
 PIECE = 1 << 19
 
@@ -54,36 +61,63 @@ def runs_for(depth: int, recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def paths(values: np.ndarray, bounds: np.ndarray, depth: int, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """The paths of one run, and the set that each belongs to."""
-    sizes = np.diff(bounds)
-    most = np.minimum(2.0**64 / (SIMILAR * np.maximum(sizes, 1)), 2.0**64 - 2048).astype(np.uint64)
-    owner = np.flatnonzero(sizes)
+def _split(values: np.ndarray, bounds: np.ndarray, path: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Splits the set ``owner`` of each path along the shingles that it chooses there:
+    the longer paths, and the place of the path that each goes on from."""
+    n = np.diff(bounds)[owner]
+    most = np.minimum(2.0**64 / (SIMILAR * np.maximum(n, 1)), 2.0**64 - 2048).astype(np.uint64)
+    ends = np.cumsum(n)
+    element = values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[owner] - (ends - n), n)]
+    drawn = element ^ np.repeat(path, n)
+    drawn *= np.uint64(0x9E3779B97F4A7C15)
+    drawn ^= drawn >> np.uint64(29)
+    drawn *= np.uint64(0xD6E8FEB86659FD93)
+    chosen = np.flatnonzero(drawn < np.repeat(most, n))
+    parent = np.searchsorted(ends, chosen, side="right")
+    return mix(drawn[chosen] + path[parent] * np.uint64(3)), parent
+
+
+def paths(values: np.ndarray, bounds: np.ndarray, depth: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The paths of one run and the set that each belongs to; then the paths that are
+    ``FURTHER`` steps longer and the place of the path that each goes on from."""
+    owner = np.flatnonzero(np.diff(bounds))
     path = np.full(len(owner), mix(np.array([run + 1], np.uint64))[0])
     for _ in range(depth):
-        n = sizes[owner]
-        ends = np.cumsum(n)
-        element = values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[owner] - (ends - n), n)]
-        drawn = element ^ np.repeat(path, n)
-        drawn *= np.uint64(0x9E3779B97F4A7C15)
-        drawn ^= drawn >> np.uint64(29)
-        drawn *= np.uint64(0xD6E8FEB86659FD93)
-        chosen = np.flatnonzero(drawn < np.repeat(most[owner], n))
-        parent = np.searchsorted(ends, chosen, side="right")
-        path = mix(drawn[chosen] + path[parent] * np.uint64(3))
+        path, parent = _split(values, bounds, path, owner)
         owner = owner[parent]
-    return path, owner
+    longer, start = path, np.arange(len(path))
+    for _ in range(FURTHER):
+        longer, parent = _split(values, bounds, longer, owner[start])
+        start = start[parent]
+    return path, owner, longer, start
+
+
+def path_lists(values: np.ndarray, bounds: np.ndarray, depth: int, runs: int) -> pa.ListArray:
+    """For each set, the paths of all runs, each with the longer ones (``longer``) that begin with it."""
+    found = [paths(values, bounds, depth, run) for run in range(runs)]
+    path, owner, longer = (np.concatenate([f[k] for f in found]) for k in range(3))
+    before = np.cumsum([0] + [len(f[0]) for f in found])
+    start = np.concatenate([f[3] + n for f, n in zip(found, before)])
+    order = np.argsort(owner, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    start = place[start]
+    inner = np.argsort(start, kind="stable")
+    inner_bounds = np.searchsorted(start[inner], np.arange(len(order) + 1)).astype(np.int32)
+    longer = pa.ListArray.from_arrays(inner_bounds, longer[inner].view(np.int64))
+    both = pa.StructArray.from_arrays([pa.array(path[order].view(np.int64)), longer], ["path", "longer"])
+    return pa.ListArray.from_arrays(np.searchsorted(owner[order], np.arange(len(bounds))).astype(np.int32), both)
 
 
 def sketches(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One bit of the least of each of 64 hashes of a set; 0 for empty sets."""
-    out = np.zeros(len(bounds) - 1, np.uint64)
+    """One bit of the least of each of 64 * ``SKETCH_WORDS`` hashes of a set; 0 for empty sets."""
+    out = np.zeros((len(bounds) - 1, SKETCH_WORDS), np.uint64)
     full = np.flatnonzero(np.diff(bounds))
     if len(full):
-        factors = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+        factors = mix(np.arange(1, 64 * SKETCH_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
         for bit, factor in enumerate(factors):
             least = np.minimum.reduceat(values * factor, bounds[full])
-            out[full] |= (mix(least) & np.uint64(1)) << np.uint64(bit)
+            out[full, bit // 64] |= (mix(least) & np.uint64(1)) << np.uint64(bit % 64)
     return out
 
 
@@ -98,10 +132,7 @@ def _describe(depth: int, runs: int):
             while low < len(batch):
                 high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + PIECE, side="right")) - 1)
                 own, limits = values[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
-                found = [paths(own, limits, depth, r) for r in range(runs)]
-                path, owner = (np.concatenate(x) for x in zip(*found))
-                order = np.argsort(owner, kind="stable")
-                lists = np.searchsorted(owner[order], np.arange(high - low + 1)).astype(np.int32)
+                sketch = sketches(own, limits).view(np.int64).ravel()
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(own * np.uint64(5)))))
                 whole = mix(total[limits[1:]] - total[limits[:-1]])
                 rows = batch.slice(low, high - low)
@@ -110,8 +141,8 @@ def _describe(depth: int, runs: int):
                         rows["doc_id"],
                         rows["text_hash"],
                         pa.array(whole.view(np.int64), mask=np.diff(limits) == 0),
-                        pa.array(sketches(own, limits).view(np.int64)),
-                        pa.ListArray.from_arrays(lists, path[order].view(np.int64)),
+                        pa.ListArray.from_arrays(np.arange(0, len(sketch) + 1, SKETCH_WORDS, dtype=np.int32), sketch),
+                        path_lists(own, limits, depth, runs),
                     ],
                     ["doc_id", "text_hash", "content", "sketch", "paths"],
                 )
@@ -144,17 +175,22 @@ def _tile_pairs(rows: DataFrame, key: str, tiles: Column, *columns: str) -> Grou
     ).groupBy(key, "low", "high")
 
 
+def _buckets(members: DataFrame) -> DataFrame:
+    """The members of every ``path`` that texts share, with their number ``n``."""
+    shared = members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(members.join(shared, "path"), "buckets")
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all texts of one bucket with similar sketches: each
     such pair of a small bucket, and one link per text from each pair of tiles of a larger one."""
-    members = texts.select("content", "sketch", F.explode(F.array_distinct("paths")).alias("path"))
-    buckets = members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(buckets, "path"), "buckets")
-    small = members.where(F.col("n") <= SMALL_BUCKET)
+    first = _buckets(texts.select("content", "sketch", F.inline("paths")))
+    again = _buckets(first.where(F.col("n") > SMALL_BUCKET).select("content", "sketch", F.explode("longer").alias("path")))
+    small = first.drop("longer").unionByName(again).where(F.col("n") <= SMALL_BUCKET)
     a, b = (small.select("path", F.col("content").alias(x), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
-    close = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= SKETCH_GAP
-    pairs = a.join(b, "path").where("a > b").where(close).select("a", "b")
-    large = _tile_pairs(members.where(F.col("n") > SMALL_BUCKET), "path", F.col("n") / SKETCH_TILE, "sketch")
+    gaps = [F.bit_count(F.col("a_sketch")[k].bitwiseXOR(F.col("b_sketch")[k])) for k in range(SKETCH_WORDS)]
+    pairs = a.join(b, "path").where("a > b").where(sum(gaps, F.lit(0)) <= SKETCH_GAP).select("a", "b")
+    large = _tile_pairs(again.where(F.col("n") > SMALL_BUCKET), "path", F.col("n") / SKETCH_TILE, "sketch")
     return pairs.union(large.applyInArrow(_alike, "a long, b long")).distinct()
 
 
@@ -172,14 +208,14 @@ def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _alike(table: pa.Table) -> pa.Table:
     """For the texts of one pair of tiles, the least text that similar sketches connect each with."""
     tile, content = table["tile"].to_numpy(), table["content"].to_numpy()
-    sketch = table["sketch"].to_numpy().view(np.uint64)
+    sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(content), -1).T
     first = tile == tile.min()
     rows = np.flatnonzero(first)
     columns = rows if table["one"][0].as_py() else np.flatnonzero(~first)
     root = np.arange(len(content))
     for at in range(0, len(rows), 256):
         part = rows[at : at + 256]
-        close = np.bitwise_count(sketch[part][:, None] ^ sketch[columns]) <= SKETCH_GAP
+        close = sum(np.bitwise_count(word[part][:, None] ^ word[columns]) for word in sketch) <= SKETCH_GAP
         a, b = np.nonzero(close & (root[part][:, None] != root[columns]))
         root = _connect(root, part[a], columns[b])
     found = root != np.arange(len(root))
@@ -264,7 +300,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     source = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"), F.xxhash64("text").alias("text_hash"))
     rows = stored(
         source.mapInArrow(
-            _describe(depth, runs_for(depth)), "doc_id long, text_hash long, content long, sketch long, paths array<long>"
+            _describe(depth, runs_for(depth + FURTHER)),
+            "doc_id long, text_hash long, content long, sketch array<long>, paths array<struct<path:long,longer:array<long>>>",
         ),
         "described-texts",
     )

@@ -112,14 +112,32 @@ def test_near_copies_meet_in_large_buckets(spark, monkeypatch):
     rng = random.Random(6)
     texts = []
     for content in range(300):  # each even text has one near copy, and all share one bucket
-        sketch = rng.getrandbits(64) - 2**63 if content % 2 == 0 else sketch ^ 0b1011
-        texts.append((content, sketch, [1]))
-    frame = spark.createDataFrame(texts, "content long, sketch long, paths array<long>")
+        sketch = [rng.getrandbits(64) - 2**63 for _ in range(2)] if content % 2 == 0 else [sketch[0] ^ 0b1011, sketch[1]]
+        texts.append((content, sketch, [(1, [2])]))
+    frame = spark.createDataFrame(texts, "content long, sketch array<long>, paths array<struct<path:long,longer:array<long>>>")
     for tile in (jaccard_join.SKETCH_TILE, 50):
         monkeypatch.setattr(jaccard_join, "SKETCH_TILE", tile)
         family = {r["node"]: r["root"] for r in jaccard_join.components(jaccard_join._candidates(frame)).collect()}
         assert all(i in family and family[i] == family.get(i + 1) for i in range(0, 300, 2))
-        assert len(set(family.values())) > 100
+        assert len(set(family.values())) == 150
+
+
+def test_a_shared_passage_forms_no_family(spark):
+    """Thousands of texts share a third of their words; only the near copies among them are found."""
+    rng = random.Random(8)
+    notice, texts = prose(rng, 40, 10**6), []
+    for i in range(4000):
+        own = own.rsplit(" ", 1)[0] + f" last{i}" if i and i % 20 == 0 else prose(rng, 80, 10**6)
+        texts.append((i, f"{notice} {own}"))
+    described = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in texts], "text_hash": [i for i, _ in texts], "text": [t for _, t in texts]})
+    depth = jaccard_join.depth_for(len(texts))
+    rows = pa.Table.from_batches(jaccard_join._describe(depth, jaccard_join.runs_for(depth + jaccard_join.FURTHER))([described]))
+    frame = spark.createDataFrame(rows.select(["content", "sketch", "paths"]))
+    content = dict(zip(rows["doc_id"].to_pylist(), rows["content"].to_pylist()))
+    family = {r["node"]: r["root"] for r in jaccard_join.components(jaccard_join._candidates(frame)).collect()}
+    copies = [(content[i - 1], content[i]) for i in range(20, 4000, 20)]
+    assert sum(a in family and family[a] == family.get(b) for a, b in copies) >= 0.98 * len(copies)
+    assert len(family) < 1.2 * 2 * len(copies)
 
 
 def test_tiles_compare_all_pairs():
