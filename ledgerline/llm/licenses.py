@@ -5,6 +5,9 @@ licence sentences. Those that name an owner, or have a stop inside, are looked f
 whole text before it is cut into sentences. The identifiers found, in the order of the text, are matched
 against rules from the most to the least specific; a rule takes the identifiers it
 matches, so the sentences of a full licence are not reported again as references.
+
+Any other sentence that says under which licences something is released, and any SPDX
+line, gets an identifier ``ref:`` with each licence that it names.
 """
 
 from __future__ import annotations
@@ -75,6 +78,33 @@ RULES = (
     (("Reserved",), "LicenseRef-All-Rights-Reserved"),
 )
 
+#: Normalised sentences that may name licences, and the names by licence, as patterns.
+REFERENCE = r"\b(?:licen[sc]ed|released|distributed|available|published|provided) under\b|\bspdx license identifier\b"
+NAMES = {
+    "MIT": r"\bmit(?= licen[sc]e\b| or | and |$)",
+    "Apache-2.0": r"\bapache (?:license )?(?:version )?v?2(?: 0)?\b",
+    "BSD-2-Clause": r"\bbsd 2 clause\b|\b(?:2 clause|simplified) bsd\b",
+    "BSD-3-Clause": r"\bbsd 3 clause\b|\b(?:3 clause|new|modified|revised) bsd\b",
+    "ISC": r"\bisc(?= licen[sc]e\b| or | and |$)",
+    "MPL-2.0": r"\b(?:mozilla public license|mpl) (?:version )?v? ?2 0\b",
+    "EPL-1.0": r"\b(?:eclipse public license|epl) (?:version )?v? ?1 0\b",
+    "EPL-2.0": r"\b(?:eclipse public license|epl) (?:version )?v? ?2 0\b",
+    "BSL-1.0": r"\bboost software license\b|\bbsl 1 0\b",
+    "Unlicense": r"\bunlicense\b",
+    "Zlib": r"\bzlib(?= licen[sc]e\b| or | and |$)",
+    "CC0-1.0": r"\bcc0\b",
+} | {f"CC-BY{x}-4.0": rf"\bcc by{x.lower().replace('-', ' ')} 4 0\b" for x in ("", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND")}
+LATER = " or (?:at your option )?(?:any )?later"
+for _name, _words_of, _version in (
+    ("GPL-2.0", "gnu general public license|gpl", "2(?: 0)?"),
+    ("GPL-3.0", "gnu general public license|gpl", "3(?: 0)?"),
+    ("LGPL-2.1", "gnu lesser general public license|lgpl", "2 1"),
+    ("LGPL-3.0", "gnu lesser general public license|lgpl", "3(?: 0)?"),
+    ("AGPL-3.0", "gnu affero general public license|agpl", "3(?: 0)?"),
+):
+    _named = rf"\b(?:{_words_of})(?: version)? ?v?{_version}\b(?! \d)"
+    NAMES |= {f"{_name}-only": f"{_named}(?!{LATER})", f"{_name}-or-later": f"{_named}{LATER}"}
+
 #: White space and comment marks after the end of a sentence, or an empty line.
 SENTENCE_END = r"(?<=[.!?:])[\s*#/>-]+|\n[\s*#/>-]*\n"
 
@@ -97,24 +127,39 @@ def _anywhere(sentence: str) -> str:
 
 #: The first words of every known sentence; a text without any of them needs no closer look.
 CUE = "(?i)" + "|".join(sorted({_words(" ".join(s.split("<name>")[0].split()[:3])) for s in SENTENCES.values()}))
+CUE += r"|\b(?:licen[sc]ed|released|distributed|available|published|provided)\s+under\b|\bspdx-license-identifier\b"
 #: Sentences that a text is searched for before it is cut.
 UNCUT = [s for s in SENTENCES.values() if "<name>" in s or len(re.split(SENTENCE_END, s)) > 1]
 
 
+def _references(sentence: Column) -> Column:
+    """``ref:`` identifiers of the licences that a normalised sentence refers to."""
+    named = F.array(*(F.when(sentence.rlike(name), f"ref:{licence}") for licence, name in NAMES.items()))
+    return F.when(sentence.rlike(REFERENCE), F.array_compact(named)).otherwise(F.array().cast("array<string>"))
+
+
 def _known(text: Column, end: str) -> Column:
-    """Identifiers of the known sentences of ``text``, in order."""
+    """Identifiers of the known sentences and references of ``text``, in order."""
     known = F.create_map(*(F.lit(x) for name, s in SENTENCES.items() for x in (normalised(s), name)))
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    return F.filter(F.transform(F.split(text, end), lambda s: F.try_element_at(known, plain(s))), lambda x: x.isNotNull())
+    plain = F.transform(F.split(text, end), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    whole = lambda s: F.try_element_at(known, s)
+    return F.flatten(F.transform(plain, lambda s: F.when(whole(s).isNotNull(), F.array(whole(s))).otherwise(_references(s))))
+
+
+def _is_reference(identifier: Column) -> Column:
+    return identifier.startswith("ref:")
 
 
 def known_sentences(text: Column) -> Column:
     """As sentences may run over lines, or stand on lines whose neighbours have no full
-    stop, the text is cut in both ways; the one with more known sentences counts."""
+    stop, the text is cut in both ways; the one with more known sentences counts, and
+    of equal ones that with more references."""
+    text = F.regexp_replace(text, r"(?i)\bspdx-license-identifier:", "\n\nspdx-license-identifier")
     for sentence in UNCUT:
         text = F.regexp_replace(text, _anywhere(sentence), f"\n\n{normalised(sentence)}\n\n")
     running, lined = _known(text, SENTENCE_END), _known(text, SENTENCE_END + r"|\s*\n\s*")
-    return F.when(F.size(lined) > F.size(running), lined).otherwise(running)
+    value = lambda found: F.struct(F.size(F.filter(found, lambda x: ~_is_reference(x))), F.size(found))
+    return F.when(value(lined) > value(running), lined).otherwise(running)
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
@@ -130,7 +175,8 @@ def find_licences(documents: DataFrame) -> DataFrame:
         sequence = " " + "  ".join(names) + " "
         licences.append(F.when(F.contains(rest, F.lit(sequence)), licence))
         rest = F.replace(rest, F.lit(sequence), F.lit("|"))
-    licences = F.array_sort(F.array_distinct(F.array_compact(F.array(*licences))))
+    named = F.transform(F.filter("sentences", _is_reference), lambda x: F.substring(x, 5, 100))
+    licences = F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*licences)), named)))
     return found.select("doc_id", F.when(F.size("sentences") > 0, licences).otherwise(none).alias("licences"), "sentences")
 
 
