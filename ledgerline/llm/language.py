@@ -26,6 +26,8 @@ SLOTS = 1 << 16
 SWITCH_PENALTY = 6.0
 #: Bytes of text decoded at once.
 PIECE = 4 << 20
+#: Longer texts are decoded in stretches of so many words at once, each with some words more at both ends.
+STRETCH, OVERLAP = 4096, 128
 UNKNOWN = "und"
 
 #: Byte classes: letters keep their value in lower case, all other ASCII bytes are 32.
@@ -147,6 +149,35 @@ def decode(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PENAL
     return path
 
 
+def decode_in_stretches(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """:func:`decode` for texts of any length. The words around a stretch settle the
+    languages at its ends, as no decision depends on words much farther away."""
+    stretches = -(-counts // STRETCH)
+    text = np.repeat(np.arange(len(counts)), stretches)
+    begins = np.cumsum(counts) - counts
+    low = begins[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+    ends = begins[text] + counts[text]
+    high = np.minimum(low + STRETCH, ends)
+    first, last = np.maximum(low - OVERLAP, begins[text]), np.minimum(high + OVERLAP, ends)
+    n = last - first
+    places = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+    own = (places >= np.repeat(low, n)) & (places < np.repeat(high, n))
+    return decode(scores[places], n)[own]
+
+
+def score_words(score: np.ndarray, slots: np.ndarray, letter: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The score of each word in each language: the sum over its letters, a piece of the text at a time."""
+    out = np.zeros((len(first), score.shape[1]), np.float32)
+    step = max(1, PIECE // score.shape[1])
+    for low in range(int(first[0]) if len(first) else len(slots), len(slots), step):
+        weights = score[slots[low : low + step]]
+        weights[~letter[low : low + step]] = 0
+        word = int(np.searchsorted(first, low, side="right")) - 1  # the one that the piece begins in
+        starts = first[word + 1 : np.searchsorted(first, low + step)]
+        out[word : word + 1 + len(starts)] += np.add.reduceat(weights, np.concatenate(([0], starts - low)), axis=0)
+    return out
+
+
 def _label(shared_model, spans: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, score, allowed = shared_model.value
@@ -155,15 +186,13 @@ def _label(shared_model, spans: bool):
             for low, high, data, bounds in _pieces(batch["text"]):
                 if len(data):
                     slots, letter, first = _grams(data, bounds)
-                    weights = score[slots]
-                    weights[~letter] = 0
-                    word_scores = np.add.reduceat(weights, first, axis=0) if len(first) else np.zeros((0, len(names)), np.float32)
+                    word_scores = score_words(score, slots, letter, first)
                     script = np.maximum.reduceat(np.where(letter, _SCRIPT[data], 0), first) if len(first) else np.zeros(0, int)
                     word_scores[~allowed[script]] -= 50.0
                 else:
                     first, word_scores = np.zeros(0, int), np.zeros((0, len(names)), np.float32)
                 counts = np.diff(np.searchsorted(first, bounds))
-                path = decode(word_scores, counts)
+                path = decode_in_stretches(word_scores, counts)
                 text = np.repeat(np.arange(high - low), counts)
                 rows = batch.slice(low, high - low)
                 if spans:
