@@ -13,20 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shared import replace_tags
 from ledgerline.llm.url_reputation import url_parts
 
 MOST_PAGES = 0.1
 #: A line on one page alone repeats nothing, however small its site.
 LEAST_REPEATS = 2
 
-HIDDEN = r"(?is)<(script|style|title)\b.*?</\1\s*>|<!--.*?-->"
+#: As in browsers, what is never closed hides the rest of the page.
+HIDDEN = r"(?is)<(script|style|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 BREAKS = r"(?i)</?(p|br|div|li|ul|ol|nav|h\d|tr|td|table|article|section|header|footer|main|body)\b[^>]*>"
 TAGS = r"<[^>]*>"
 
 
 def page_lines(html: Column) -> Column:
     """The lines of a page's visible text, trimmed, without blank ones; null for null."""
-    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, HIDDEN, ""), BREAKS, "\n"), TAGS, "")
+    text = replace_tags(replace_tags(F.regexp_replace(html, HIDDEN, ""), BREAKS, "\n"), TAGS, "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
     return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.sources.store import new_run_id, shared_dir
@@ -26,3 +26,12 @@ def whole_rows(documents: DataFrame) -> DataFrame:
     """Each document packed in the one column ``row``. Decisions can then be joined to it
     under any names, and ``select("row.*")`` gives the document back as it was."""
     return documents.select(F.struct("*").alias("row"))
+
+
+def replace_tags(html: Column, tags: str, by: str, others: str = "") -> Column:
+    """``html`` with everything that matches ``tags``, a pattern that ends with ``[^>]*>``, or
+    ``others`` replaced. What follows the last ``>`` holds no tag and is left out of the
+    search, which would take quadratic time on a long page of ``<``."""
+    rest = F.substring_index(html, ">", -1)
+    head = F.left(html, F.length(html) - F.length(rest))
+    return F.concat(F.regexp_replace(head, f"{tags}|{others}" if others else tags, by), F.regexp_replace(rest, others, by) if others else rest)

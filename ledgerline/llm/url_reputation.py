@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import stored
+from ledgerline.llm.shared import replace_tags, stored
 
 
 class Rule(NamedTuple):
@@ -68,7 +68,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     """``host`` and ``bad``: whether symbols make up much of the page's text; null for
     pages with little text."""
     texts = pages.select(
-        url_parts(F.col("url"))[0].alias("host"), F.regexp_replace("html", r"<[^>]*>|\s+|&amp;", " ").alias("text")
+        url_parts(F.col("url"))[0].alias("host"), replace_tags(F.col("html"), r"<[^>]*>", " ", others=r"\s+|&amp;").alias("text")
     )
     sizes = texts.select("host", F.length("text").alias("n"), F.length(F.translate("text", SYMBOLS, "")).alias("plain"))
     bad = F.when(F.col("n") >= LEAST_TEXT, F.col("n") - F.col("plain") > F.col("n") * MOST_SYMBOLS)

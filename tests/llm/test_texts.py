@@ -224,6 +224,29 @@ def test_licences(spark):
     assert (rows[1], rows[2], rows[3], rows[4], rows[900]) == (["MIT"], ["MIT"], ["Apache-2.0", "CC-BY-NC-4.0"], [], [])
 
 
+def test_references_to_licences(spark):
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "# a tool\n# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Dual-licensed under MIT or Apache-2.0": ["Apache-2.0", "MIT"],
+        "It is available under the GNU Affero General Public License, version 3.": ["AGPL-3.0-only"],
+        "Released under the GPLv3 or later.": ["GPL-3.0-or-later"],
+        "Released under the stars of MIT campus, this film is about an apache.": [],
+    }
+    rows = {r["doc_id"]: r["licences"] for r in licenses.find_licences(documents(spark, [*enumerate(texts)])).collect()}
+    assert rows == dict(enumerate(texts.values()))
+
+
+def test_pages_without_closed_tags(spark):
+    pages = [(1, "http://a.com/", "<" * 500_000), (2, "http://b.com/", "<p>seen</p>" + "<script " * 100_000), (3, "http://c.com/", "<p>1 < 2</p>3 < 4")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = {r["page_id"]: r["text"] for r in line_dedup.without_boilerplate(frame).collect()}
+    assert len(url_reputation.judge_urls(frame).collect()) == 3
+    assert rows == {1: "<" * 500_000, 2: "seen", 3: "1 < 2\n3 < 4"}
+
+
 def test_every_known_sentence_is_found_by_itself(spark):
     names = list(licenses.SENTENCES)
     texts = [(i, f"some words\n{licenses.SENTENCES[name]}\nmore") for i, name in enumerate(names)]
@@ -292,6 +315,25 @@ def test_viterbi_matches_brute_force():
         assert path[low:high].tolist() == best
 
 
+def test_long_texts_are_decoded_in_stretches():
+    rng = np.random.default_rng(5)
+    counts = np.array([3, 0, 30_000, 4096, 1, 9000])
+    scores = rng.normal(0, 1, (counts.sum(), 3)).astype(np.float32)
+    scores[np.arange(len(scores)), np.arange(len(scores)) // 700 % 3] += 2
+    assert (language.decode_in_stretches(scores, counts) == language.decode(scores, counts)).all()
+    assert len(language.decode_in_stretches(scores[:0], np.array([0, 0]))) == 0
+
+
+def test_words_are_scored_in_pieces(monkeypatch):
+    data = np.frombuffer(b"  some words, and alongwordthatneverseemstoend x", np.uint8)
+    slots, letter, first = language._grams(data, np.array([0, len(data)]))
+    score = np.random.default_rng(6).normal(0, 1, (language.SLOTS, 2)).astype(np.float32)
+    whole = language.score_words(score, slots, letter, first)
+    expected = [sum(score[slots[i]] for i in range(a, b) if letter[i]) for a, b in zip(first, [*first[1:], len(data)])]
+    monkeypatch.setattr(language, "PIECE", 14)
+    assert np.allclose(whole, expected, atol=1e-4) and np.allclose(language.score_words(score, slots, letter, first), expected, atol=1e-4)
+
+
 def kneser_ney_bits(learned, texts):
     """The cost of each text by the textbook formulas, one n-gram at a time."""
 
