@@ -1,16 +1,18 @@
 """Judges urls by rules and, where none fits, by the reputation of their host.
 
-Pages with enough text have an outcome: good, or bad when much of the text is
-symbols. A host's share of bad pages is shrunk towards that of its registered
-domain, the domain's towards that of its suffix, and the suffix's towards the
-share of all pages. Each step is a beta-binomial model whose prior strength is
-estimated from how much the shares at that level differ. A url is blocked when the
-lower bound of its host's share is above ``MOST_BAD``: few pages prove little, so a
-new host takes on the standing of its domain.
+Labelled documents teach which kinds of characters bad texts are made of. Each page's
+text then has an outcome, good or bad, that counts by its certainty: a page with hardly
+any text counts for hardly anything. A host's share of bad pages is shrunk towards that
+of its registered domain, the domain's towards that of its suffix, and the suffix's
+towards the share of all pages. Each step is a beta-binomial model whose prior strength
+is estimated from how much the shares at that level differ. A url is blocked when the
+lower bound of its host's share is above ``MOST_BAD``: few pages prove little, so a new
+host takes on the standing of its domain.
 """
 
 from __future__ import annotations
 
+from math import log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +36,15 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 MOST_BAD = 0.3
-#: Standard deviations between the mean and the lower bound.
-CAUTION = 1.64
-#: Characters of text that a page needs to have an outcome, and the share of symbols that makes it bad.
-LEAST_TEXT = 100
-MOST_SYMBOLS = 0.08
-SYMBOLS = "%#$*!|"
+#: The chance that a host's share of bad pages is below its lower bound, and the steps in which the bound is sought.
+CAUTION = 0.05
+STEPS = 128
+#: Labelled documents to learn from, at most: the seven rates of each outcome hardly change with more.
+EXAMPLES = 20_000
+#: Kinds of characters; all others are one more kind.
+KINDS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", "'\"()-/", "#$%&*+<=>@[\\]^_`{|}~")
+#: Characters are not independent, so a text proves no more than this number of them would.
+PROOF = 100
 #: Second-level suffixes such as co.uk: a general word before a country's code.
 SUFFIX = r"((?:^|\.)(?:(?:co|com|org|net|ac|gov|edu)\.[a-z]{2}|[^.]+))$"
 
@@ -64,15 +69,42 @@ def rule_for(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> tup
     return name, verdict
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
-    """``host`` and ``bad``: whether symbols make up much of the page's text; null for
-    pages with little text."""
-    texts = pages.select(
-        url_parts(F.col("url"))[0].alias("host"), replace_tags(F.col("html"), r"<[^>]*>", " ", others=r"\s+|&amp;").alias("text")
-    )
-    sizes = texts.select("host", F.length("text").alias("n"), F.length(F.translate("text", SYMBOLS, "")).alias("plain"))
-    bad = F.when(F.col("n") >= LEAST_TEXT, F.col("n") - F.col("plain") > F.col("n") * MOST_SYMBOLS)
-    return sizes.select("host", bad.alias("bad"))
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``bad`` (labelled as of low quality) of up to ``EXAMPLES`` labelled
+    documents, chosen by a hash of their id."""
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    some = known.orderBy(F.xxhash64("doc_id"), "doc_id", "bad").limit(EXAMPLES)
+    return documents.select("doc_id", "text").join(some, "doc_id").select("text", "bad")
+
+
+def _kinds(texts: DataFrame) -> DataFrame:
+    """Replaces ``text`` by ``n``, its length, and ``kinds``, how many characters are of each kind."""
+    n = F.length("text")
+    sizes = texts.withColumns({"n": n, "counts": F.array(*[n - F.length(F.translate("text", kind, "")) for kind in KINDS])})
+    rest = F.col("n") - F.aggregate("counts", F.lit(0), lambda total, count: total + count)
+    return sizes.withColumn("kinds", F.concat("counts", F.array(rest))).drop("text", "counts")
+
+
+def kind_weights(examples: DataFrame) -> list[float]:
+    """For each kind of character, how much more of it bad texts hold than good ones (the
+    logarithm of the ratio). All are 0 unless ``examples`` has both sorts."""
+    texts = _kinds(examples.select("bad", F.regexp_replace("text", r"\s+", " ").alias("text"))).where("n > 0 AND bad IS NOT NULL")
+    places = range(len(KINDS) + 1)
+    shares = [F.sum(F.col("kinds")[i] / F.col("n")).alias(f"share{i}") for i in places]
+    rates = {r["bad"]: [(r[f"share{i}"] + 0.01) / (r["texts"] + 0.01 * len(places)) for i in places] for r in texts.groupBy("bad").agg(F.count("*").alias("texts"), *shares).collect()}
+    if len(rates) < 2:
+        return [0.0 for _ in places]
+    return [log(bad / good) for bad, good in zip(rates[True], rates[False])]
+
+
+def page_outcomes(pages: DataFrame, weights: list[float]) -> DataFrame:
+    """``host``, ``n`` (how certain the page's outcome is, 0 to 1) and ``bad`` (the same if
+    the outcome is bad, else 0)."""
+    text = F.replace(replace_tags(F.col("html"), r"<[^>]*>", " ", others=r"\s+"), F.lit("&amp;"), F.lit("&"))
+    texts = _kinds(pages.select(url_parts(F.col("url"))[0].alias("host"), F.coalesce(text, F.lit("")).alias("text")))
+    evidence = sum((F.col("kinds")[i] * weight for i, weight in enumerate(weights)), F.lit(0.0)) * PROOF / (F.col("n") + PROOF)
+    sure = F.abs(F.tanh(evidence / 2))
+    return texts.select("host", sure.alias("n"), F.when(evidence > 0, sure).otherwise(0.0).alias("bad"))
 
 
 def _strength(groups: DataFrame) -> float:
@@ -88,25 +120,44 @@ def _strength(groups: DataFrame) -> float:
 
 
 def _shrunk(groups: DataFrame) -> DataFrame:
-    """Adds the posterior of each group: ``share`` and its lower bound ``least``."""
+    """Adds the posterior of each group: its mean ``share`` and its ``weight`` in pages."""
     strength = _strength(groups)
     weight = F.col("n") + strength
-    share = (F.col("bad") + F.col("prior") * strength) / weight
-    return groups.withColumn("share", share).withColumn(
-        "least", F.greatest(F.lit(0.0), share - CAUTION * F.sqrt(share * (1 - share) / (weight + 1)))
+    return groups.withColumns({"share": (F.col("bad") + F.col("prior") * strength) / weight, "weight": weight})
+
+
+def lower_bound(share: Column, weight: Column) -> Column:
+    """The ``CAUTION`` quantile of the beta distribution with mean ``share`` and parameters
+    that add up to ``weight``, rounded down to one of ``STEPS`` steps around the mean."""
+    reach = 8 * F.sqrt(share * (1 - share) / (weight + 1))
+    low, high = F.greatest(share - reach, F.lit(0.0)), F.least(share + reach, F.lit(1.0))
+    width = (high - low) / STEPS
+
+    def density(step: Column) -> Column:
+        x = low + (step + 0.5) * width
+        return F.exp((share * weight - 1) * F.ln(x / share) + ((1 - share) * weight - 1) * F.ln((1 - x) / (1 - share)))
+
+    densities = F.transform(F.sequence(F.lit(0), F.lit(STEPS - 1)), density)
+    total = F.aggregate(densities, F.lit(0.0), lambda done, d: done + d)
+    start = F.struct(F.lit(0.0).alias("done"), F.lit(0).alias("steps"))
+    below = F.aggregate(
+        densities,
+        start,
+        lambda s, d: F.struct((s["done"] + d).alias("done"), (s["steps"] + (s["done"] + d <= CAUTION * total).cast("int")).alias("steps")),
     )
+    return low + below["steps"] * width
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host``, ``share`` (of bad pages) and ``least`` (its lower bound) for every host
-    in ``outcomes`` (``host``, ``bad``; a null ``bad`` is a page without outcome)."""
+    in ``outcomes`` (``host``, ``n``, ``bad``, as from :func:`page_outcomes`)."""
     name = F.regexp_replace("host", r":\d*$", "")
     suffix = F.regexp_replace(F.regexp_extract(name, SUFFIX, 1), r"^\.", "")
     domain = F.regexp_extract(name, r"([^.]*\.?)" + SUFFIX, 0)
     address = name.rlike(r"^[\d.]+$|^\[")
     hosts = (
         outcomes.groupBy("host")
-        .agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
+        .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         .withColumn("domain", F.when(address, name).otherwise(domain))
         .withColumn("suffix", F.when(address, F.lit("")).otherwise(suffix))
     )
@@ -117,18 +168,20 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     suffixes = _shrunk(suffixes.withColumn("prior", F.lit(((bad or 0) + 0.5) / ((n or 0) + 1))))
     domains = _shrunk(domains.join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"))
     hosts = _shrunk(hosts.join(domains.select("suffix", "domain", F.col("share").alias("prior")), ["suffix", "domain"]))
-    return hosts.select("host", "share", "least")
+    return hosts.select("host", "share", lower_bound(F.col("share"), F.col("weight")).alias("least"))
 
 
-def judge_urls(pages: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, examples: DataFrame) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (``allow`` or
     ``block``: the rule's, else by reputation), ``bad_share`` and ``bad_share_least`` of the host.
+    ``examples`` are texts with their outcome (``text``, ``bad``).
 
-    Null urls and urls without ``://`` share the empty host. Null or short pages have no
-    outcome but are judged like all others. Repeated rows are judged each.
+    Null urls and urls without ``://`` share the empty host. Null or empty pages have no
+    outcome but are judged like all others. Repeated rows are judged each. Without examples
+    of both sorts no page has an outcome, and only rules block. No pages give no rows.
     """
     host, path = url_parts(F.col("url"))
-    reputation = host_reputation(page_outcomes(pages))
+    reputation = host_reputation(page_outcomes(pages, kind_weights(examples)))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"))
     by_host = F.when(F.col("least") > MOST_BAD, "block").otherwise("allow")
@@ -144,5 +197,6 @@ def judge_urls(pages: DataFrame) -> DataFrame:
 
 
 def run_judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The verdict on the url of every page."""
-    return judge_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    """The verdict on the url of every page, learned from the labelled documents."""
+    pages, documents, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("pages", "documents", "labels"))
+    return judge_urls(pages, labelled_texts(documents, labels))

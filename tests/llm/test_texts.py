@@ -191,12 +191,17 @@ def test_token_files_hold_every_id(spark, scratch):
     assert token_files.read_window(spark, path, start, start + 5).count() == 0
 
 
+def page_examples(spark):
+    """Made-up texts of both outcomes."""
+    return spark.createDataFrame([("x%%% y&&& " * 30, True), ("Plain words, as people write. " * 20, False), (None, True), ("", False), ("?", None)], "text string, bad boolean")
+
+
 def test_rules_and_reputation(spark):
     bad, good = "<p>" + "x%%% " * 100, "<p>" + "plain words " * 50
     pages = [(1, "http://A.example.com/en/1?q", good), (2, "http://www.example.com/en/", good), (3, "x://b.net/fr/x#y", None), (4, None, bad), (5, "nothing", "")]
     pages += [(100 + i, f"http://spam.org/{i}", bad) for i in range(60)] + [(200 + i, f"http://fine.org/{i}", good) for i in range(60)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
-    rows = {r["page_id"]: r for r in url_reputation.judge_urls(frame).collect()}
+    rows = {r["page_id"]: r for r in url_reputation.judge_urls(frame, page_examples(spark)).collect()}
     assert len(rows) == len(pages)
     assert [tuple(rows[i])[1:5] for i in (1, 2, 3)] == [
         ("a.example.com", "/en/1", "example.com/en/", "block"),
@@ -205,7 +210,28 @@ def test_rules_and_reputation(spark):
     ]
     assert (rows[4]["host"], rows[4]["path"], rows[4]["rule"]) == ("", "", None)
     assert rows[100]["verdict"] == "block" and rows[200]["verdict"] == "allow"
-    assert url_reputation.judge_urls(frame.where("page_id < 0")).count() == 0
+    assert url_reputation.judge_urls(frame.where("page_id < 0"), page_examples(spark)).count() == 0
+    untaught = url_reputation.judge_urls(frame, page_examples(spark).where("NOT bad"))
+    assert untaught.where("verdict = 'block' AND rule IS NULL").count() == 0
+    assert url_reputation.judge_urls(frame.union(frame), page_examples(spark)).count() == 2 * len(pages)
+
+
+def test_outcomes_learned_from_labels_hold_for_other_documents(spark, sf_dir):
+    texts, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    weights = url_reputation.kind_weights(url_reputation.labelled_texts(texts.where("doc_id % 2 = 0"), labels))
+    others = texts.where("doc_id % 2 = 1").join(labels, "doc_id").select(F.col("text").alias("html"), F.concat(F.lit("http://q"), "quality").alias("url"))
+    found = url_reputation.page_outcomes(others, weights).groupBy("host").agg(F.avg((F.col("bad") > 0).cast("int")).alias("bad"))
+    shares = {r["host"]: r["bad"] for r in found.collect()}
+    assert shares["q0"] > 0.6 and shares["q1"] < 0.03
+
+
+def test_lower_bounds_are_beta_quantiles(spark):
+    cases = [(0.1, 5.0), (0.5, 2.0), (0.3, 1000.0), (0.9, 3.0), (0.4, 1e6)]
+    bounds = spark.createDataFrame(cases, "m double, n double").select("m", "n", url_reputation.lower_bound(F.col("m"), F.col("n")).alias("least"))
+    draws = np.random.default_rng(1)
+    for m, n, least in bounds.collect():
+        step = 16 * (m * (1 - m) / (n + 1)) ** 0.5 / url_reputation.STEPS
+        assert abs(least - np.quantile(draws.beta(m * n, (1 - m) * n, 200_000), url_reputation.CAUTION)) < 1.5 * step
 
 
 def test_boilerplate_goes_only_from_its_site(spark):
@@ -243,7 +269,7 @@ def test_pages_without_closed_tags(spark):
     pages = [(1, "http://a.com/", "<" * 500_000), (2, "http://b.com/", "<p>seen</p>" + "<script " * 100_000), (3, "http://c.com/", "<p>1 < 2</p>3 < 4")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     rows = {r["page_id"]: r["text"] for r in line_dedup.without_boilerplate(frame).collect()}
-    assert len(url_reputation.judge_urls(frame).collect()) == 3
+    assert len(url_reputation.judge_urls(frame, page_examples(spark)).collect()) == 3
     assert rows == {1: "<" * 500_000, 2: "seen", 3: "1 < 2\n3 < 4"}
 
 
