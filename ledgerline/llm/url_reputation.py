@@ -41,6 +41,8 @@ CAUTION = 0.05
 STEPS = 128
 #: Labelled documents to learn from, at most: the seven rates of each outcome hardly change with more.
 EXAMPLES = 20_000
+#: The share of bad pages where nothing is known, which counts as one page.
+PRESUMED = 0.05
 #: Kinds of characters; all others are one more kind.
 KINDS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", "'\"()-/", "#$%&*+<=>@[\\]^_`{|}~")
 #: Characters are not independent, so a text proves no more than this number of them would.
@@ -129,13 +131,22 @@ def _shrunk(groups: DataFrame) -> DataFrame:
 def lower_bound(share: Column, weight: Column) -> Column:
     """The ``CAUTION`` quantile of the beta distribution with mean ``share`` and parameters
     that add up to ``weight``, rounded down to one of ``STEPS`` steps around the mean."""
+    a, b = share * weight, (1 - share) * weight
     reach = 8 * F.sqrt(share * (1 - share) / (weight + 1))
     low, high = F.greatest(share - reach, F.lit(0.0)), F.least(share + reach, F.lit(1.0))
     width = (high - low) / STEPS
 
+    def pole(x: Column, power: Column) -> Column:
+        """How much larger x^(power - 1) is on average over a step than in its middle ``x``,
+        where it grows without bound towards 0."""
+        half = width / 2 / x
+        mean = (F.pow(1 + half, power) - F.pow(F.greatest(1 - half, F.lit(0.0)), power)) / (2 * half * power)
+        return F.when(power < 1, mean).otherwise(1.0)
+
     def density(step: Column) -> Column:
         x = low + (step + 0.5) * width
-        return F.exp((share * weight - 1) * F.ln(x / share) + ((1 - share) * weight - 1) * F.ln((1 - x) / (1 - share)))
+        middle = F.exp((a - 1) * F.ln(x / share) + (b - 1) * F.ln((1 - x) / (1 - share)))
+        return middle * pole(x, a) * pole(1 - x, b)
 
     densities = F.transform(F.sequence(F.lit(0), F.lit(STEPS - 1)), density)
     total = F.aggregate(densities, F.lit(0.0), lambda done, d: done + d)
@@ -165,7 +176,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     bad, n = suffixes.agg(F.sum("bad"), F.sum("n")).first()
-    suffixes = _shrunk(suffixes.withColumn("prior", F.lit(((bad or 0) + 0.5) / ((n or 0) + 1))))
+    suffixes = _shrunk(suffixes.withColumn("prior", F.lit(((bad or 0) + PRESUMED) / ((n or 0) + 1))))
     domains = _shrunk(domains.join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"))
     hosts = _shrunk(hosts.join(domains.select("suffix", "domain", F.col("share").alias("prior")), ["suffix", "domain"]))
     return hosts.select("host", "share", lower_bound(F.col("share"), F.col("weight")).alias("least"))
