@@ -21,7 +21,7 @@ MOST_PAGES = 0.1
 LEAST_REPEATS = 2
 
 #: As in browsers, what is never closed hides the rest of the page.
-HIDDEN = r"(?is)<(script|style|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+HIDDEN = r"(?is)<(?:(script|style|title)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
 BREAKS = r"(?i)</?(p|br|div|li|ul|ol|nav|h\d|tr|td|table|article|section|header|footer|main|body)\b[^>]*>"
 TAGS = r"<[^>]*>"
 

@@ -31,7 +31,14 @@ def whole_rows(documents: DataFrame) -> DataFrame:
 def replace_tags(html: Column, tags: str, by: str, others: str = "") -> Column:
     """``html`` with everything that matches ``tags``, a pattern that ends with ``[^>]*>``, or
     ``others`` replaced. What follows the last ``>`` holds no tag and is left out of the
-    search, which would take quadratic time on a long page of ``<``."""
-    rest = F.substring_index(html, ">", -1)
-    head = F.left(html, F.length(html) - F.length(rest))
-    return F.concat(F.regexp_replace(head, f"{tags}|{others}" if others else tags, by), F.regexp_replace(rest, others, by) if others else rest)
+    search, which would take quadratic time on a long page of ``<``.
+
+    The page is an argument of a lambda, so that ``html`` is computed once, however often
+    it is used here and however many of these calls are nested."""
+
+    def replaced(page: Column) -> Column:
+        rest = F.substring_index(page, ">", -1)
+        head = F.left(page, F.length(page) - F.length(rest))
+        return F.concat(F.regexp_replace(head, f"{tags}|{others}" if others else tags, by), F.regexp_replace(rest, others, by) if others else rest)
+
+    return F.transform(F.array(html), replaced)[0]

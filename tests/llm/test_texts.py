@@ -273,6 +273,10 @@ def test_pages_without_closed_tags(spark):
     assert rows == {1: "<" * 500_000, 2: "seen", 3: "1 < 2\n3 < 4"}
 
 
+def test_a_page_is_searched_once_for_its_hidden_parts(spark):
+    assert str(line_dedup.page_lines(F.col("html"))).count("script|style|title") == 1
+
+
 def test_every_known_sentence_is_found_by_itself(spark):
     names = list(licenses.SENTENCES)
     texts = [(i, f"some words\n{licenses.SENTENCES[name]}\nmore") for i, name in enumerate(names)]
