@@ -108,28 +108,20 @@ def card_spending_in_arrears(
     number and amount of these transactions, the first one, and the highest sum overdue.
 
     An instalment is overdue from the day after it is due up to the day it is paid.
-    Transactions and debts are summed by person and day before they meet, so a card with
-    very many transactions is one row a day.
+    Transactions are summed by card and day before they meet the debts, so a card with very
+    many of them is one row a day. A person's days are then only sorted, not kept in tables
+    of sums, and what is owed on a day includes all that changes on it.
     """
     unique = one_row_per_key(loan_instalments.select(*INSTALMENT_KEYS, "due_date", "paid_date", "value"), INSTALMENT_KEYS)
     owed = unique.join(loan_requests.select("loan_no", "person_id"), "loan_no")
-    debts = (
-        _steps(owed, "person_id", F.date_add("due_date", 1), F.date_add("paid_date", 1))
-        .groupBy("person_id", "at")
-        .agg(F.sum("step").alias("step"), F.sum("step_value").alias("step_value"))
-    )
+    debts = _steps(owed, "person_id", F.date_add("due_date", 1), F.date_add("paid_date", 1))
     txns = latest_per_key(card_txns.select("card_no", "txn_no", "ingested_at", "txn_at", "amount"), ["card_no", "txn_no"], "ingested_at")
     daily = txns.groupBy("card_no", F.to_date("txn_at").alias("at")).agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("amount"), F.min("txn_at").alias("first_txn_at")
     )
     spent = daily.join(cards.select("card_no", "person_id"), "card_no").drop("card_no")
-    days = (
-        debts.unionByName(spent, allowMissingColumns=True)
-        .where(F.col("person_id").isNotNull() & F.col("at").isNotNull())
-        .groupBy("person_id", "at")
-        .agg(*[F.sum(c).alias(c) for c in ("step", "step_value", "txns", "amount")], F.min("first_txn_at").alias("first_txn_at"))
-    )
-    so_far = Window.partitionBy("person_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = debts.unionByName(spent, allowMissingColumns=True).where(F.col("person_id").isNotNull() & F.col("at").isNotNull())
+    so_far = Window.partitionBy("person_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = (
         days.withColumns({"overdue": F.sum("step").over(so_far), "owed": F.sum("step_value").over(so_far)})
         .where("txns > 0 AND overdue > 0")

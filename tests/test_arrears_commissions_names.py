@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -50,6 +51,12 @@ def test_spending_counts_from_the_day_after_due_to_the_day_of_payment(spark):
     assert [tuple(r) for r in out] == [(7, 2, Decimal(0), at[1], Decimal(100))]
 
 
+def test_days_of_spending_and_debt_are_sorted_and_not_held_in_a_table(spark, sf_dir, capsys):
+    arrears.run_card_spending_in_arrears(spark, sf_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and not re.search(r"keys=\[person_id#\w+, at#", plan)
+
+
 def _log_loss(rows, share):
     eps = 1e-12
     return rows.agg(F.avg(-F.ln(F.greatest(F.when(F.col("late"), share).otherwise(1 - share), F.lit(eps))))).first()[0]
