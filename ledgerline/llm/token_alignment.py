@@ -6,9 +6,9 @@ are linked when their bytes overlap. How often an id of one is linked with an id
 other, over the whole corpus, is what carries embeddings or labels from one vocabulary
 to the other.
 
-Texts are encoded whole first. Most shared ends lie before a token that begins with a
-space, and the ids between two such places, a window, recur all the time: each distinct
-pair of id sequences is aligned once and remembered.
+Neither tokenizer joins a word with what lies before the space in front of it, so both
+have a token that ends there, and words recur all the time: each is encoded and aligned
+once and remembered. The new words of a text are aligned together, as arrays.
 
 Documents are dealt into chunks. The counts of a chunk's links are summed over the
 corpus and come back to that chunk alone, so neither a frequent link nor the whole
@@ -20,10 +20,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +32,8 @@ from ledgerline.llm.shared import stored
 
 #: Characters of text in a chunk.
 CHUNK = 32 << 20
-#: Characters of the words whose ids a task remembers, and the windows it remembers.
-WORDS, WINDOWS = 2 << 20, 1 << 17
+#: Characters of the words whose alignment a task remembers.
+WORDS = 2 << 20
 ALIGNED = "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
@@ -47,22 +44,16 @@ _SPACE = re.compile(r" (?<=[^ ▁] )(?=\S)")
 
 
 class Vocabulary:
-    """The bytes that each id of a tokenizer stands for, and the ids of words."""
+    """The bytes that each id of a tokenizer stands for, and the ids of texts."""
 
-    def __init__(self, tokens: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, tokens: list[bytes], encode: Callable[[str], list[int]]):
         self.tokens, self.encode = tokens, encode
-        self.sizes = [len(t) for t in tokens]
-        self.names = [str(i) for i in range(len(tokens))]
-        self.length = np.array(self.sizes, np.int64)
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
+        self.length = np.array([len(t) for t in tokens], np.int64)
 
-    def learn(self, words: list[str]) -> Iterator[bytes | None]:
-        """The ids of a space and each word, or None where they do not spell them."""
-        coded = self.encode(words)
-        spell = lambda ids: b"".join(map(self.tokens.__getitem__, ids))
-        same = not words or spell(chain.from_iterable(coded)) == (" " + " ".join(words)).encode()
-        for word, ids in zip(words, coded):
-            yield array("i", ids).tobytes() if same or spell(ids) == b" " + word.encode() else None
+    def ids(self, text: str) -> np.ndarray | None:
+        """The ids of a space and ``text``, or None if they do not spell them."""
+        ids = self.encode(text)
+        return np.array(ids, np.int32) if b"".join(map(self.tokens.__getitem__, ids)) == b" " + text.encode() else None
 
 
 def byte_level(tokenizer: str) -> Vocabulary:
@@ -85,7 +76,7 @@ def byte_level(tokenizer: str) -> Vocabulary:
     ranks = {bytes(byte[c] for c in t): i for t, i in model["vocab"].items() if i in own}
     encode = Encoding("", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     tokens = {i: t for t, i in ranks.items()}
-    return Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)], lambda words: [encode(" " + w) for w in words])
+    return Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)], lambda text: encode(" " + text))
 
 
 def sentence_pieces(model: bytes) -> Vocabulary:
@@ -95,79 +86,90 @@ def sentence_pieces(model: bytes) -> Vocabulary:
     pieces = SentencePieceProcessor(model_proto=model)
     written = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
     tokens = [bytes([int(t[3:5], 16)]) if pieces.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(written)]
-    return Vocabulary(tokens, lambda words: pieces.encode(words, num_threads=1))
+    return Vocabulary(tokens, pieces.encode)
 
 
 class Aligner:
     def __init__(self, a: Vocabulary, b: Vocabulary):
         self.a, self.b = a, b
-        self.known: tuple[dict, dict] = ({}, {})
-        self.older: tuple[dict, dict] = ({}, {})
+        #: By word: its ids in both vocabularies, groups and links, or None if it is not spelled.
+        self.known: dict[str, tuple[bytes, bytes, str, bytes] | None] = {}
+        self.older: dict[str, tuple[bytes, bytes, str, bytes] | None] = {}
         self.size = 0
-        self.window = lru_cache(WINDOWS)(self._window)
+        # ids of a within a group and at its end, then those of b, each with the sign that follows
+        self.names = [f"{i}{sign}" for v, signs in ((a, ",|"), (b, ",;")) for sign in signs for i in range(len(v.tokens))]
 
     def encode(self, text: str) -> tuple[bytes, bytes] | None:
         """The ids of a space and the text in both vocabularies, if both spell it."""
+        found = self._parts(text)
+        return found and found[:2]
+
+    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
+        """Number of tokens in both, number of groups, the groups, and all links."""
+        found = self._parts(text) if text else None
+        if found is None:
+            return 0, 0, 0, "", np.zeros(0, np.int64)
+        a, b, groups, links = found
+        return len(a) // 4, len(b) // 4, groups.count(";"), groups[:-1], np.frombuffer(links, np.int64)
+
+    def _parts(self, text: str) -> tuple[bytes, bytes, str, bytes] | None:
+        """What is known of the words of a text, joined; None if one of them is not spelled."""
         words = _SPACE.split(text)
-        new = set(words).difference(self.known[0])
+        new = set(words).difference(self.known)
         if new:
             self._learn(new, words)
-        ids = [[*map(known.__getitem__, words)] for known in self.known]
-        return None if None in ids[0] or None in ids[1] else (b"".join(ids[0]), b"".join(ids[1]))
+        found = [*map(self.known.__getitem__, words)]
+        if not all(found):
+            return None
+        a, b, groups, links = zip(*found)
+        return b"".join(a), b"".join(b), "".join(groups), b"".join(links)
 
     def _learn(self, new: set[str], words: list[str]) -> None:
         if self.size > WORDS:  # words not met since the last time are forgotten
-            self.older, self.known, self.size, new = self.known, ({}, {}), 0, set(words)
+            self.older, self.known, self.size, new = self.known, {}, 0, set(words)
         self.size += sum(map(len, new))
-        unknown = [w for w in new if w not in self.older[0]]
-        for vocabulary, known, older in zip((self.a, self.b), self.known, self.older):
-            known.update((w, older[w]) for w in new if w in older)
-            known.update(zip(unknown, vocabulary.learn(unknown)))
-
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
-        """Number of tokens in both, number of groups, the groups, and all links."""
-        coded = self.encode(text) if text else None
-        if coded is None:
-            return 0, 0, 0, "", np.zeros(0, np.int64)
-        a, b = (np.frombuffer(x, np.int32) for x in coded)
-        cuts = self._anchors(a, b)
-        found = [self.window(coded[0][i:k], coded[1][j:m]) for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-        sizes, groups, links = zip(*found)
-        return len(a), len(b), sum(sizes), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
-
-    def _anchors(self, a: np.ndarray, b: np.ndarray) -> list[list[int]]:
-        """Where windows begin and end, in bytes of each side's ids: the places before
-        tokens with a space where both sides have spelled the same number of bytes."""
-        spelled = [np.cumsum(v.length[ids]) for v, ids in ((self.a, a), (self.b, b))]
-        before = [np.flatnonzero(v.spaced[ids[1:]]) for v, ids in ((self.a, a), (self.b, b))]
-        ends = [s[x] for s, x in zip(spelled, before)]
-        both = np.zeros(int(spelled[0][-1]) + 1, np.int8)
-        both[ends[0]] = 1
-        both[ends[1]] += 1
-        return [[0, *((x[both[e] == 2] + 1) * 4).tolist(), len(ids) * 4] for x, e, ids in zip(before, ends, (a, b))]
-
-    def _window(self, a: bytes, b: bytes) -> tuple[int, str, bytes]:
-        """Number of groups, the groups, and the links of two sequences of ids."""
-        size_a, size_b, name_a, name_b = self.a.sizes, self.b.sizes, self.a.names, self.b.names
-        rest_a, rest_b = iter(array("i", a)), iter(array("i", b))
-        groups, links = [], []
-        for x in rest_a:
-            y = next(rest_b)
-            links.append(x << 32 | y)
-            own_a, own_b = name_a[x], name_b[y]
-            ahead = size_a[x] - size_b[y]  # bytes that side a has spelled more than b
-            while ahead:
-                if ahead < 0:
-                    x = next(rest_a)
-                    own_a += "," + name_a[x]
-                    ahead += size_a[x]
-                else:
-                    y = next(rest_b)
-                    own_b += "," + name_b[y]
-                    ahead -= size_b[y]
-                links.append(x << 32 | y)
-            groups.append(own_a + "|" + own_b)
-        return len(groups), ";".join(groups), array("q", links).tobytes()
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = new.difference(self.older)
+        # white space around a text would change what a space next to it joins
+        edges = {w for w in {words[0], words[-1]} & new if w[0].isspace() or w[-1] in " ▁"}
+        for together in ([*(new - edges)], *([w] for w in edges)):
+            self.known.update(zip(together, self._align(together)))
+
+    def _align(self, words: list[str]) -> list[tuple[bytes, bytes, str, bytes] | None]:
+        """Encodes and aligns words, with a space before each."""
+        if not words:
+            return []
+        text = " ".join(words)
+        a, b = self.a.ids(text), self.b.ids(text)
+        if a is None or b is None:
+            half = len(words) // 2
+            return self._align(words[:half]) + self._align(words[half:]) if half else [None]
+        spelled = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
+        sides = np.zeros(int(spelled[0][-1]) + 1, np.int8)  # whose tokens end at each byte: 1 a, 2 b, 3 both
+        sides[spelled[0]] = 1
+        sides[spelled[1]] += 2
+        ends = np.flatnonzero(sides)
+        sides = sides[ends]
+        # between two neighbouring ends lies one token of each side, and these two are linked
+        done_a, done_b = np.cumsum(sides & 1), np.cumsum(sides >> 1)
+        links = (a[done_a - (sides & 1)].astype(np.int64) << 32 | b[done_b - (sides >> 1)]).tobytes()
+        shared = sides == 3
+        names = self._names(a, b, done_a[shared], done_b[shared])
+        last = np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in words]))
+        cuts = [[0, *x.tolist()] for x in (done_a[last] * 4, done_b[last] * 4, done_a[last] + done_b[last], (last + 1) * 8)]
+        parts = [[x[i:k] for i, k in zip(cut, cut[1:])] for x, cut in zip((a.tobytes(), b.tobytes(), names, links), cuts)]
+        return [*zip(parts[0], parts[1], map("".join, parts[2]), parts[3])]
+
+    def _names(self, a: np.ndarray, b: np.ndarray, until_a: np.ndarray, until_b: np.ndarray) -> list[str]:
+        """The ids group by group, each with the sign that follows it, from the number of
+        tokens on each side up to the end of every group."""
+        size_a, size_b = np.diff(until_a, prepend=0), np.diff(until_b, prepend=0)
+        named = np.empty(len(a) + len(b), np.int64)
+        named[np.arange(len(a)) + np.repeat(until_b - size_b, size_a)] = a
+        named[np.arange(len(b)) + np.repeat(until_a, size_b)] = b + 2 * len(self.a.tokens)
+        named[until_a + until_b - size_b - 1] += len(self.a.tokens)
+        named[until_a + until_b - 1] += len(self.b.tokens)
+        return [*map(self.names.__getitem__, named.tolist())]
 
 
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
